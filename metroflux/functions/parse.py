@@ -28,13 +28,13 @@ def to_number(c: Column | str) -> Column:
 
     The pattern guard rejects forms Java would accept (``1d``, ``NaN``, ``Infinity``).
     """
-    t = F.trim(_col(c).cast("string"))
+    t = trim_text(_col(c).cast("string"))
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
 def to_whole_number(c: Column | str) -> Column:
     """Text to long: an optional sign and digits after trimming, else NULL."""
-    t = F.trim(_col(c).cast("string"))
+    t = trim_text(_col(c).cast("string"))
     return F.when(t.rlike(_WHOLE), t.try_cast("long"))
 
 

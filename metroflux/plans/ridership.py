@@ -260,7 +260,7 @@ def export_resampled_csv(spark: SparkSession, root: str, out: str | None = None)
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the landed tables that state what the jobs return.
 
-_READINGS_CTE = r"""
+READINGS_CTE = r"""
 readings AS (
   SELECT ca, unit, scp,
          regexp_replace(station, '^\s+|\s+$', '', 'g') AS station,
@@ -310,7 +310,7 @@ SELECT source_file, line_number,
 FROM turnstile_readings
 """
 
-INGESTED_READINGS_SQL = "WITH " + _READINGS_CTE + r"""
+INGESTED_READINGS_SQL = "WITH " + READINGS_CTE + r"""
 SELECT ca, unit, scp, station, reading_at, description, entries, exits, source_file,
        make_date(2000 + substr(regexp_extract(source_file, '(\d{6})\.', 1), 1, 2)::INT,
                  substr(regexp_extract(source_file, '(\d{6})\.', 1), 3, 2)::INT,
@@ -319,11 +319,11 @@ SELECT ca, unit, scp, station, reading_at, description, entries, exits, source_f
 FROM readings
 """
 
-COUNTER_DELTAS_SQL = "WITH " + _READINGS_CTE + """
+COUNTER_DELTAS_SQL = "WITH " + READINGS_CTE + """
 SELECT source_file, line_number, ca, unit, scp, reading_at, delent, delex FROM deltas
 """
 
-DELTA_QUARTILES_SQL = "WITH " + _READINGS_CTE + """,
+DELTA_QUARTILES_SQL = "WITH " + READINGS_CTE + """,
 long AS (SELECT year, 'delent' AS measure, delent::DOUBLE AS v FROM deltas
          UNION ALL SELECT year, 'delex', delex::DOUBLE FROM deltas)
 SELECT year, measure, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,
@@ -331,48 +331,48 @@ SELECT year, measure, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont
 FROM long GROUP BY year, measure
 """
 
-TUKEY_FENCED_DELTAS_SQL = "WITH " + _READINGS_CTE + """
+TUKEY_FENCED_DELTAS_SQL = "WITH " + READINGS_CTE + """
 SELECT source_file, line_number, reading_at, delent, delex FROM clean
 """
 
-CLEAN_RIDERSHIP_SQL = "WITH " + _READINGS_CTE + """
+CLEAN_RIDERSHIP_SQL = "WITH " + READINGS_CTE + """
 SELECT ca, unit, scp, station, reading_at, delent, delex FROM clean
 """
 
-WEEKLY_RIDERSHIP_SQL = "WITH " + _READINGS_CTE + """
+WEEKLY_RIDERSHIP_SQL = "WITH " + READINGS_CTE + """
 SELECT station, bucket, delent, delex FROM weekly
 """
 
-WEDNESDAY_RIDERSHIP_SQL = "WITH " + _READINGS_CTE + """
+WEDNESDAY_RIDERSHIP_SQL = "WITH " + READINGS_CTE + """
 SELECT station, reading_at::DATE AS date, sum(delent)::BIGINT AS delent, sum(delex)::BIGINT AS delex
 FROM clean WHERE isodow(reading_at) = 3 GROUP BY ALL
 """
 
-WEEKLY_RIDERSHIP_2016_SQL = "WITH " + _READINGS_CTE + """
+WEEKLY_RIDERSHIP_2016_SQL = "WITH " + READINGS_CTE + """
 SELECT station, bucket, delent, delex FROM weekly
 WHERE bucket >= DATE '2016-01-01' AND bucket <= DATE '2016-12-31'
 """
 
-DENSE_WEEKLY_RIDERSHIP_SQL = "WITH " + _READINGS_CTE + """,
+DENSE_WEEKLY_RIDERSHIP_SQL = "WITH " + READINGS_CTE + """,
 spans AS (SELECT station, min(bucket) AS lo, max(bucket) AS hi FROM weekly GROUP BY station),
 spine AS (SELECT station, unnest(generate_series(lo, hi, INTERVAL 7 DAY))::DATE AS bucket FROM spans)
 SELECT s.station, s.bucket, coalesce(w.delent, 0)::BIGINT AS delent, coalesce(w.delex, 0)::BIGINT AS delex
 FROM spine s LEFT JOIN weekly w USING (station, bucket)
 """
 
-WEEKLY_RIDERSHIP_RANGE_SQL = "WITH " + _READINGS_CTE + """
+WEEKLY_RIDERSHIP_RANGE_SQL = "WITH " + READINGS_CTE + """
 SELECT station, min(delent) AS min_delent, max(delent) AS max_delent,
        min(delex) AS min_delex, max(delex) AS max_delex
 FROM weekly GROUP BY station
 """
 
-WEEKDAY_PROFILE_SQL = "WITH " + _READINGS_CTE + """,
+WEEKDAY_PROFILE_SQL = "WITH " + READINGS_CTE + """,
 daily AS (SELECT station, reading_at::DATE AS d, sum(delent) AS e, sum(delex) AS x FROM clean GROUP BY ALL)
 SELECT station, (isodow(d) - 1)::INT AS weekday, count(*) AS days, avg(e) AS mean_delent, avg(x) AS mean_delex
 FROM daily GROUP BY ALL
 """
 
-COUNTER_ANOMALIES_SQL = "WITH " + _READINGS_CTE + """,
+COUNTER_ANOMALIES_SQL = "WITH " + READINGS_CTE + """,
 per_device AS (
   SELECT ca, unit, scp,
          count(*) FILTER (WHERE delent < 0) AS negative_entries,
@@ -388,7 +388,7 @@ SELECT ca, unit, scp, readings,
 FROM devices LEFT JOIN per_device USING (ca, unit, scp)
 """
 
-RESAMPLED_SERIES_ALL_SQL = "WITH " + _READINGS_CTE + """,
+RESAMPLED_SERIES_ALL_SQL = "WITH " + READINGS_CTE + """,
 tagged AS (
   SELECT station, delent, delex, f.freq, f.bucket, w.filter
   FROM clean,
