@@ -270,3 +270,87 @@ def radius_sensitivity_fits(
     long = fenced.unpivot(["station_id", "fleet", "radius", "passengers"], MEASURES, "measure", "y")
     return fit_trend(long, "passengers", "y", ["station_id", "fleet", "radius", "measure"])
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the jobs return.
+
+_RIDES = """,
+spans AS (SELECT station, min(bucket) AS lo, max(bucket) AS hi FROM weekly GROUP BY station),
+spine AS (SELECT station, unnest(generate_series(lo, hi, INTERVAL 7 DAY))::DATE AS bucket FROM spans),
+rides AS (
+  SELECT s.station, s.bucket, coalesce(w.delent, 0)::BIGINT AS delent, coalesce(w.delex, 0)::BIGINT AS delex
+  FROM spine s LEFT JOIN weekly w USING (station, bucket)
+  WHERE s.bucket BETWEEN DATE '2016-01-01' AND DATE '2017-12-31'
+),
+stations AS (SELECT DISTINCT station FROM rides)
+"""
+
+_STRICT = "{v} > q1 - 1.5 * (q3 - q1) AND {v} < q3 + 1.5 * (q3 - q1)"
+
+WEATHER_COMPARISON_SQL = "WITH " + ridership.READINGS_CTE + _RIDES + """,
+w AS (SELECT obs_date AS bucket, (tmax + tmin) / 2 AS temp FROM weather_daily
+      WHERE obs_date BETWEEN DATE '2016-01-01' AND DATE '2017-12-31'),
+crossed AS (SELECT stations.station, w.bucket, w.temp FROM stations, w),
+aligned AS (
+  SELECT coalesce(r.station, c.station) AS station, coalesce(r.bucket, c.bucket) AS bucket, r.delent, r.delex, c.temp
+  FROM rides r FULL JOIN crossed c ON r.station = c.station AND r.bucket = c.bucket
+),
+f AS (SELECT station, quantile_cont(temp, 0.25) AS q1, quantile_cont(temp, 0.75) AS q3 FROM aligned GROUP BY station)
+SELECT a.station, a.bucket, a.delent, a.delex, a.temp FROM aligned a JOIN f USING (station)
+WHERE """ + _STRICT.format(v="a.temp")
+
+FUEL_PRICE_COMPARISON_SQL = "WITH " + ridership.READINGS_CTE + _RIDES + "," + reference._PRICES + """,
+p0 AS (SELECT date, price FROM prices WHERE date BETWEEN DATE '2016-01-01' AND DATE '2017-12-31'),
+f0 AS (SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM p0),
+p1 AS (SELECT date, price FROM p0, f0 WHERE """ + _STRICT.format(v="price") + """),
+wk AS (SELECT date + (7 - isodow(date))::INT AS bucket, avg(price) AS price FROM p1 GROUP BY 1),
+wspine AS (SELECT unnest(generate_series(min(bucket), max(bucket), INTERVAL 7 DAY))::DATE AS bucket FROM wk),
+dense_p AS (SELECT s.bucket, wk.price FROM wspine s LEFT JOIN wk USING (bucket)),
+f1 AS (SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM dense_p),
+p2 AS (SELECT bucket, price FROM dense_p, f1 WHERE """ + _STRICT.format(v="price") + """),
+crossed AS (SELECT stations.station, p2.bucket, p2.price FROM stations, p2)
+SELECT coalesce(r.station, c.station) AS station, coalesce(r.bucket, c.bucket) AS bucket, r.delent, r.delex, c.price
+FROM rides r FULL JOIN crossed c ON r.station = c.station AND r.bucket = c.bucket
+"""
+
+FARE_MIX_COMPARISON_SQL = "WITH " + ridership.READINGS_CTE + _RIDES + """,
+fm AS (
+  SELECT station, date + 8 AS bucket, fare_type, coalesce(sum(""" + fares._WHOLE.format(c="txt") + """), 0)::BIGINT AS total_users
+  FROM (""" + fares._LONG + """)
+  WHERE fare_type IN ('ff', 'sen_dis', 'd7_unl', 'd30_unl', 'students') GROUP BY ALL
+),
+aligned AS (
+  SELECT coalesce(r.station, fm.station) AS station, coalesce(r.bucket, fm.bucket) AS bucket, fm.fare_type,
+         r.delent, r.delex, fm.total_users
+  FROM rides r FULL JOIN fm ON r.station = fm.station AND r.bucket = fm.bucket
+),
+f AS (SELECT station, quantile_cont(total_users, 0.25) AS q1, quantile_cont(total_users, 0.75) AS q3
+      FROM aligned GROUP BY station)
+SELECT a.station, a.bucket, a.fare_type, a.delent, a.delex, a.total_users FROM aligned a JOIN f USING (station)
+WHERE """ + _STRICT.format(v="a.total_users")
+
+CITYWIDE_WEEKLY_SQL = "WITH " + ridership.READINGS_CTE + "," + reference._PRICES + r""",
+weeks AS (SELECT unnest(generate_series(DATE '2016-01-03', DATE '2017-12-31', INTERVAL 7 DAY))::DATE AS bucket),
+r AS (SELECT reading_at::DATE + (7 - isodow(reading_at))::INT AS bucket, sum(delent) AS delent, sum(delex) AS delex
+      FROM clean GROUP BY 1),
+t AS (SELECT d::DATE + (7 - isodow(d))::INT AS bucket, sum(passenger_count) AS passengers
+      FROM (SELECT CASE WHEN regexp_full_match(dropoff_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                        THEN try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') END AS d, passenger_count
+            FROM cab_trips) WHERE d IS NOT NULL GROUP BY 1),
+lk AS (SELECT speed, coalesce(
+         CASE WHEN regexp_full_match(data_as_of, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
+              THEN try_strptime(data_as_of, '%m/%d/%Y %H:%M:%S') END,
+         CASE WHEN regexp_full_match(data_as_of, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]')
+              THEN try_strptime(data_as_of, '%m/%d/%Y %I:%M:%S %p') END,
+         CASE WHEN regexp_full_match(data_as_of, '\d{4} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [AaPp][Mm]')
+              THEN try_strptime(data_as_of, '%Y %b %d %I:%M:%S %p') END) AS ts
+       FROM (SELECT DISTINCT * FROM link_speeds)),
+s AS (SELECT ts::DATE + (7 - isodow(ts))::INT AS bucket, avg(speed) AS speed FROM lk WHERE ts IS NOT NULL GROUP BY 1),
+p AS (SELECT date + (7 - isodow(date))::INT AS bucket, avg(price) AS price FROM prices GROUP BY 1),
+wt AS (SELECT obs_date + (7 - isodow(obs_date))::INT AS bucket, avg((tmax + tmin) / 2) AS temp FROM weather_daily GROUP BY 1)
+SELECT weeks.bucket, coalesce(r.delent, 0)::BIGINT AS delent, coalesce(r.delex, 0)::BIGINT AS delex,
+       coalesce(t.passengers, 0)::BIGINT AS passengers, s.speed, p.price, wt.temp
+FROM weeks LEFT JOIN r USING (bucket) LEFT JOIN t USING (bucket) LEFT JOIN s USING (bucket)
+     LEFT JOIN p USING (bucket) LEFT JOIN wt USING (bucket)
+"""

@@ -36,8 +36,10 @@ def write_csv(df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "ove
     writer.csv(path)
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stored stage with the schema it was written with, columns in schema order."""
+def read_back(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read a stored stage with the schema it was written with (a struct or DDL), columns in schema order."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     reader = spark.read.schema(schema)
     if fmt == "csv":
         df = reader.option("header", True).csv(path)
