@@ -21,7 +21,7 @@ Everything stays inside Spark's expression engine (no Python per row).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The state word must hold m bits plus one carry bit without overflowing a signed long.
@@ -121,14 +121,6 @@ def ratio_of(common: Column, len_a: Column, len_b: Column) -> Column:
     return F.when(total == 0, F.lit(0)).otherwise(F.bround(F.lit(200.0) * common / total, 0)).cast("int")
 
 
-def _shorter_first(a: dict, b: dict) -> tuple[dict, dict]:
-    """Pick, per row, the shorter profile as ``s`` and the longer as ``t`` (a on ties)."""
-    a_short = F.size(a["chars"]) <= F.size(b["chars"])
-    s = {k: F.when(a_short, a[k]).otherwise(b[k]) for k in a}
-    t = {k: F.when(a_short, b[k]).otherwise(a[k]) for k in a}
-    return s, t
-
-
 def profile(normalised: Column | str) -> Column:
     """Precomputed pieces of one normalised name, so pair scoring does not redo them.
 
@@ -145,29 +137,54 @@ def profile(normalised: Column | str) -> Column:
     )
 
 
-def scores(a: Column, b: Column) -> Column:
-    """``struct(ratio, partial, token_sort)`` of two name profiles (see ``profile``)."""
-    pa = {"chars": a["chars"], "masks": a["masks"]}
-    pb = {"chars": b["chars"], "masks": b["masks"]}
-    s, t = _shorter_first(pa, pb)
-    ls, lt = F.size(s["chars"]), F.size(t["chars"])
-
-    whole = lcs(s["masks"], s["chars"], t["chars"])
-    ratio = ratio_of(whole, ls, lt)
+def score_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Add ``ratio``, ``partial`` and ``token_sort`` for the profiles in columns ``a`` and ``b``.
 
+    The work is staged in projections (shorter side first, then the LCS
+    lengths, then the scores) so that each piece is evaluated once per row.
+    """
+    keep = [c for c in pairs.columns]
+    pa, pb = F.col(a), F.col(b)
+    a_short = F.size(pa["chars"]) <= F.size(pb["chars"])
+    ta_short = F.size(pa["tchars"]) <= F.size(pb["tchars"])
+    sides = pairs.select(
+        *keep,
+        F.when(a_short, pa["chars"]).otherwise(pb["chars"]).alias("__s"),
+        F.when(a_short, pa["masks"]).otherwise(pb["masks"]).alias("__sm"),
+        F.when(a_short, pb["chars"]).otherwise(pa["chars"]).alias("__t"),
+        F.when(ta_short, pa["tchars"]).otherwise(pb["tchars"]).alias("__ts"),
+        F.when(ta_short, pa["tmasks"]).otherwise(pb["tmasks"]).alias("__tsm"),
+        F.when(ta_short, pb["tchars"]).otherwise(pa["tchars"]).alias("__tt"),
+    )
+    s, sm, t = F.col("__s"), F.col("__sm"), F.col("__t")
+    ls, lt = F.size(s), F.size(t)
     best_window = F.aggregate(
         F.sequence(F.lit(1), F.greatest(lt - ls + 1, F.lit(1))),
         F.lit(0),
-        lambda best, j: F.greatest(best, lcs(s["masks"], s["chars"], F.slice(t["chars"], j, ls))),
+        lambda best, j: F.greatest(best, lcs(sm, s, F.slice(t, j, ls))),
+    )
+    common = sides.select(
+        *keep,
+        F.size("__s").alias("__ls"),
+        F.size("__t").alias("__lt"),
+        F.size("__ts").alias("__lts"),
+        F.size("__tt").alias("__ltt"),
+        lcs(sm, s, t).alias("__whole"),
+        F.when(ls < lt, best_window).alias("__window"),
+        lcs(F.col("__tsm"), F.col("__ts"), F.col("__tt")).alias("__token"),
+    )
+    ratio = ratio_of(F.col("__whole"), F.col("__ls"), F.col("__lt"))
+    partial = (
+        F.when(F.col("__ls") == 0, F.lit(0))
+        .when(F.col("__ls") == F.col("__lt"), ratio)
+        .otherwise(ratio_of(F.col("__window"), F.col("__ls"), F.col("__ls")))
+    )
+    return common.select(
+        *keep,
+        ratio.alias("ratio"),
+        partial.alias("partial"),
+        ratio_of(F.col("__token"), F.col("__lts"), F.col("__ltt")).alias("token_sort"),
     )
-    partial = F.when(ls == 0, F.lit(0)).when(ls == lt, ratio).otherwise(ratio_of(best_window, ls, ls))
-
-    ta = {"chars": a["tchars"], "masks": a["tmasks"]}
-    tb = {"chars": b["tchars"], "masks": b["tmasks"]}
-    ts, tt = _shorter_first(ta, tb)
-    token_common = lcs(ts["masks"], ts["chars"], tt["chars"])
-    token_sort = ratio_of(token_common, F.size(ts["chars"]), F.size(tt["chars"]))
-    return F.struct(ratio.alias("ratio"), partial.alias("partial"), token_sort.alias("token_sort"))
 
 
 def bigrams(text_chars: Column) -> Column:

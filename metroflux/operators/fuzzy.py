@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metroflux.functions.similarity import bigrams, normalise_name, profile, scores
+from metroflux.functions.similarity import bigrams, normalise_name, profile, score_pairs
 
 # Lowest threshold for which the bigram blocking is proven exact.
 MIN_EXACT_THRESHOLD = 89
@@ -71,14 +71,11 @@ def best_matches(
     if threshold < MIN_EXACT_THRESHOLD:
         raise ValueError(f"bigram blocking is exact only for thresholds of {MIN_EXACT_THRESHOLD} or more")
     lp, rp = name_profiles(left, lname), name_profiles(right, rname)
-    scored = candidate_pairs(lp, lname, rp, rname).select(
-        lname, rname, scores(F.col("lprof"), F.col("rprof")).alias("s")
-    )
-    scored = scored.select(
+    scored = score_pairs(candidate_pairs(lp, lname, rp, rname), "lprof", "rprof").select(
         lname,
         rname,
-        F.greatest("s.ratio", "s.partial", "s.token_sort").alias("score"),
-        F.col("s.ratio").alias("ratio"),
+        F.greatest("ratio", "partial", "token_sort").alias("score"),
+        "ratio",
     ).filter(F.col("score") >= threshold)
     order = F.struct(-F.col("score"), -F.col("ratio"), F.col(rname))
     best = scored.groupBy(lname).agg(F.min_by(F.struct(rname, "score", "ratio"), order).alias("b"))

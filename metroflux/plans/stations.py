@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflux.functions import parse
-from metroflux.functions.similarity import normalise_name, profile, scores
+from metroflux.functions.similarity import normalise_name, profile, score_pairs
 from metroflux.operators.fuzzy import best_matches, name_profiles
 from metroflux.plans.geography import located_stations
 from metroflux.session import stage_path
@@ -58,8 +58,7 @@ def name_similarity_scores(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError(f"{count} stop names are too many to score against every feed name")
     feeds = name_profiles(feed_names(spark, root), "feed_name")
     pairs = feeds.withColumnRenamed("prof", "fprof").crossJoin(F.broadcast(stops.withColumnRenamed("prof", "sprof")))
-    s = scores(F.col("fprof"), F.col("sprof"))
-    return pairs.select("feed_name", "stop_name", s["ratio"].alias("ratio"), s["partial"].alias("partial"), s["token_sort"].alias("token_sort"))
+    return score_pairs(pairs, "fprof", "sprof").select("feed_name", "stop_name", "ratio", "partial", "token_sort")
 
 
 def matched_names(spark: SparkSession, root: str, threshold: int = MATCH_THRESHOLD) -> DataFrame:
@@ -92,6 +91,7 @@ def build_station_dimension(spark: SparkSession, root: str, out: str | None = No
     return sinks.store(station_dimension(spark, root), out or stage_path(spark, "stations"))
 
 
-def score_names(a: F.Column, b: F.Column) -> F.Column:
-    """Scores of two raw names (normalised here); for ad hoc use on small tables."""
-    return scores(profile(normalise_name(a)), profile(normalise_name(b)))
+def score_names(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Add ``ratio``, ``partial`` and ``token_sort`` of the raw names in columns ``a`` and ``b``."""
+    profiled = df.withColumn("__pa", profile(normalise_name(F.col(a)))).withColumn("__pb", profile(normalise_name(F.col(b))))
+    return score_pairs(profiled, "__pa", "__pb").drop("__pa", "__pb")

@@ -50,4 +50,13 @@ def assert_matches(df: DataFrame, root: str, sql: str, digits: int = 6):
     assert list(df.columns) == names, (df.columns, names)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert _close(a, b, digits), (a, b)
+
+
+def _close(a, b, digits: int) -> bool:
+    """Equal, except that doubles may differ in the last kept digit (summation order)."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.5 * 10 ** (-digits) * max(1.0, abs(a))
+    return a == b

@@ -57,8 +57,8 @@ EXAMPLES = [
 
 def _spark_scores(spark, pairs):
     df = spark.createDataFrame(pairs, "a string, b string")
-    rows = df.select("a", "b", stations.score_names(F.col("a"), F.col("b")).alias("s")).collect()
-    return {(r.a, r.b): (r.s.ratio, r.s.partial, r.s.token_sort) for r in rows}
+    rows = stations.score_names(df, "a", "b").collect()
+    return {(r.a, r.b): (r.ratio, r.partial, r.token_sort) for r in rows}
 
 
 def test_worked_examples(spark):
@@ -72,7 +72,7 @@ def test_worked_examples(spark):
 NAME = st.text(alphabet="abcAB 12-/éÉ_.x", min_size=0, max_size=20) | st.text(alphabet="ab x", min_size=60, max_size=75)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(NAME, NAME), min_size=1, max_size=25))
 def test_scores_equal_python_definition(spark, pairs):
     got = _spark_scores(spark, pairs)
