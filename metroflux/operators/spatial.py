@@ -130,6 +130,21 @@ def _broadcast_if_small(table: DataFrame, edge_count: Column, limit: int) -> tup
     return table, False
 
 
+def zone_lookup(
+    zones: DataFrame,
+    key: str,
+    rings: str = "rings",
+    cell: float = DEFAULT_CELL,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """The cell table of ``zone_cell_table``, marked for broadcast when its measured size allows."""
+    table = zone_cell_table(zones, key, rings, cell)
+    table, _ = _broadcast_if_small(
+        table, F.aggregate(F.col("zones"), F.lit(0), lambda acc, z: acc + F.size(z["edges"])), broadcast_limit
+    )
+    return table
+
+
 def assign_zone(
     df: DataFrame,
     lon: str,
@@ -140,15 +155,14 @@ def assign_zone(
     rings: str = "rings",
     cell: float = DEFAULT_CELL,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the lowest zone id whose rings strictly contain (lon, lat), else NULL.
 
     Every input row is kept exactly once. NULL or 0.0 coordinates match nothing.
+    ``lookup`` is a table from ``zone_lookup`` (same ``cell``) to reuse across calls.
     """
-    table = zone_cell_table(zones, key, rings, cell)
-    table, _ = _broadcast_if_small(
-        table, F.aggregate(F.col("zones"), F.lit(0), lambda acc, z: acc + F.size(z["edges"])), broadcast_limit
-    )
+    table = lookup if lookup is not None else zone_lookup(zones, key, rings, cell, broadcast_limit)
     usable = F.col(lon).isNotNull() & F.col(lat).isNotNull() & (F.col(lon) != 0.0) & (F.col(lat) != 0.0)
     keyed = df.withColumn("cx", F.when(usable, _cell_index(F.col(lon), cell))).withColumn(
         "cy", F.when(usable, _cell_index(F.col(lat), cell))

@@ -20,7 +20,7 @@ from metroflux.functions.buckets import FREQ_CODES
 from metroflux.operators.relational import attach_proximity as join_bridge
 from metroflux.operators.relational import weight_by_distance as weighted_value
 from metroflux.operators.resample import densify, resample_count, resample_sum
-from metroflux.operators.spatial import assign_zone
+from metroflux.operators.spatial import assign_zone, zone_lookup
 from metroflux.plans.geography import zone_bridge, zones_in_degrees
 from metroflux.session import stage_path
 from metroflux.sources import sinks
@@ -58,8 +58,9 @@ def located_trips(spark: SparkSession, root: str) -> DataFrame:
     zone_era = raw.filter(has_ids | ~has_coords)
 
     zones = _zones(spark, root)
-    located = assign_zone(coordinate_era, "pickup_longitude", "pickup_latitude", zones, "location_id", "__pu")
-    located = assign_zone(located, "dropoff_longitude", "dropoff_latitude", zones, "location_id", "__do")
+    lookup = zone_lookup(zones, "location_id")
+    located = assign_zone(coordinate_era, "pickup_longitude", "pickup_latitude", zones, "location_id", "__pu", lookup=lookup)
+    located = assign_zone(located, "dropoff_longitude", "dropoff_latitude", zones, "location_id", "__do", lookup=lookup)
     located = located.withColumn("pulocationid", F.col("__pu")).withColumn("dolocationid", F.col("__do"))
     cols = ["fleet", "pudatetime", "dodatetime", "passengers", "distance", "pulocationid", "dolocationid"]
     return located.select(*cols).unionByName(zone_era.select(*cols))
