@@ -119,11 +119,14 @@ def _attach_group(df: DataFrame, fences: DataFrame, by: Sequence[str]) -> DataFr
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row table (a global aggregate) to every row.
 
-    A global aggregate has exactly one row, so broadcasting it is safe at any
-    scale; the constant key keeps the plan an equi-join.
+    The row is packed into one struct and read as a scalar subquery, which
+    runs once and is evaluated as a value on every row: no join and no
+    shuffle, whatever the size of ``df``. An empty table gives NULLs.
     """
-    key = "__one"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "left").drop(key)
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("__row")).scalar()
+    return df.withColumn("__row", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col("__row")[c].alias(c) for c in one_row.columns]
+    )
 
 
 def filter_tukey(
