@@ -34,6 +34,7 @@ from metroflux.operators.resample import densify, resample_mean, resample_sum
 from metroflux.plans import dropoffs, fares, geography, reference, ridership, speeds, stations
 from metroflux.plans.geography import sweep_radii
 from metroflux.sources.feeds import ANALYSED_FARES
+from metroflux.session import checkpoint_root
 from metroflux.sources.tables import read_table
 
 # Analysis window, applied to bucket labels (both ends inclusive).
@@ -51,16 +52,23 @@ def feed_ridership(spark: SparkSession, root: str, freq: str = "week", period=RA
     return filter_date_range(dense, "bucket", *period)
 
 
-def station_ridership(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
+def station_names(spark: SparkSession, root: str) -> DataFrame:
+    """``station_id, station``: each located station with each feed name matched to it."""
+    return stations.station_dimension(spark, root).filter(F.col("tsstation").isNotNull()).select(
+        "station_id", F.col("tsstation").alias("station")
+    ).distinct()
+
+
+def station_ridership(
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, feed: DataFrame | None = None
+) -> DataFrame:
     """``station_id, bucket, delent, delex``: the series of each station's matched feed names.
 
     A station matched to several feed names gets their sum, so each
-    (station, bucket) appears once.
+    (station, bucket) appears once. ``feed`` is a precomputed ``feed_ridership``.
     """
-    names = stations.station_dimension(spark, root).filter(F.col("tsstation").isNotNull()).select(
-        "station_id", F.col("tsstation").alias("station")
-    ).distinct()
-    joined = feed_ridership(spark, root, freq, period).join(names, "station")
+    feed = feed if feed is not None else feed_ridership(spark, root, freq, period)
+    joined = feed.join(station_names(spark, root), "station")
     return joined.groupBy("station_id", "bucket").agg(
         *[F.sum(c).cast("long").alias(c) for c in MEASURES]
     )
@@ -69,21 +77,28 @@ def station_ridership(spark: SparkSession, root: str, freq: str = "week", period
 # ---------------------------------------------------------------- comparisons
 
 
-def trips_nearby(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
-    """``station_id, fleet, bucket, delent, delex, covariate`` before fencing."""
+def trips_nearby(
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, rides: DataFrame | None = None
+) -> DataFrame:
+    """``station_id, fleet, bucket, delent, delex, covariate`` before fencing.
+
+    ``rides`` is a precomputed ``station_ridership``.
+    """
     roll = filter_date_range(dropoffs.nearby_rollup(spark, root, freq), "bucket", *period)
     cov = roll.select(
         "station_id", "fleet", "bucket", weight_by_distance(F.col("passengers"), F.col("weight")).alias("covariate")
     )
     fleets = cov.select("station_id", "fleet").distinct()
-    rides = station_ridership(spark, root, freq, period).join(fleets, "station_id")
+    rides = (rides if rides is not None else station_ridership(spark, root, freq, period)).join(fleets, "station_id")
     aligned = rides.join(cov, ["station_id", "fleet", "bucket"], "full")
     return aligned.select("station_id", "fleet", "bucket", *MEASURES, "covariate")
 
 
-def compare_trips_nearby(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
+def compare_trips_nearby(
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, rides: DataFrame | None = None
+) -> DataFrame:
     """Weekly ridership with distance-weighted nearby drop-offs, covariate strictly fenced per station and fleet."""
-    return filter_tukey_strict(trips_nearby(spark, root, freq, period), "covariate", ["station_id", "fleet"])
+    return filter_tukey_strict(trips_nearby(spark, root, freq, period, rides), "covariate", ["station_id", "fleet"])
 
 
 def nearby_speed(spark: SparkSession, root: str, freq: str = "week") -> DataFrame:
@@ -97,11 +112,14 @@ def nearby_speed(spark: SparkSession, root: str, freq: str = "week") -> DataFram
     return densify(sparse, ["station_id"], freq)
 
 
-def compare_traffic_nearby(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
+def compare_traffic_nearby(
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, rides: DataFrame | None = None
+) -> DataFrame:
     """Weekly ridership with distance-weighted nearby road speed, covariate strictly fenced per station."""
     near = filter_date_range(nearby_speed(spark, root, freq), "bucket", *period)
     cov = near.select("station_id", "bucket", weight_by_distance(F.col("speed"), F.col("weight")).alias("covariate"))
-    aligned = station_ridership(spark, root, freq, period).join(cov, ["station_id", "bucket"], "full")
+    rides = rides if rides is not None else station_ridership(spark, root, freq, period)
+    aligned = rides.join(cov, ["station_id", "bucket"], "full")
     return filter_tukey_strict(aligned.select("station_id", "bucket", *MEASURES, "covariate"), "covariate", ["station_id"])
 
 
@@ -131,17 +149,19 @@ def fenced_price(spark: SparkSession, root: str, freq: str = "week", period=RANG
     return filter_tukey_strict(dense, "price")
 
 
-def compare_fuel_price(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
+def compare_fuel_price(
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, rides: DataFrame | None = None
+) -> DataFrame:
     """Each feed station's ridership fully aligned with the twice-fenced city-wide fuel price."""
-    rides = feed_ridership(spark, root, freq, period)
+    rides = rides if rides is not None else feed_ridership(spark, root, freq, period)
     prices = reference.cross_stations(rides.select("station").distinct(), fenced_price(spark, root, freq, period), "price")
     aligned = rides.join(prices, ["station", "bucket"], "full")
     return aligned.select("station", "bucket", *MEASURES, "price")
 
 
-def compare_weather(spark: SparkSession, root: str, period=RANGE) -> DataFrame:
+def compare_weather(spark: SparkSession, root: str, period=RANGE, rides: DataFrame | None = None) -> DataFrame:
     """Weekly ridership with the daily midpoint temperature on equal label dates, temperature fenced per station."""
-    rides = feed_ridership(spark, root, "week", period)
+    rides = rides if rides is not None else feed_ridership(spark, root, "week", period)
     weather = filter_date_range(reference.load_daily_weather(spark, root), "date", *period).select(
         F.col("date").alias("bucket"), "temp"
     )
@@ -154,19 +174,26 @@ def compare_weather(spark: SparkSession, root: str, period=RANGE) -> DataFrame:
 
 
 def aligned_covariates(spark: SparkSession, root: str) -> DataFrame:
-    """``station, covariate, fleet, bucket, x, delent, delex`` from all four fitted comparisons."""
-    trip = compare_trips_nearby(spark, root).select(
+    """``station, covariate, fleet, bucket, x, delent, delex`` from all four fitted comparisons.
+
+    The weekly ridership series all four share is computed once and cut from
+    its lineage (stations times weeks, small next to the readings).
+    """
+    checkpoint_root(spark)
+    feed = feed_ridership(spark, root).checkpoint()
+    rides = station_ridership(spark, root, feed=feed).checkpoint()
+    trip = compare_trips_nearby(spark, root, rides=rides).select(
         F.col("station_id").cast("string").alias("station"), F.lit("trips").alias("covariate"), "fleet", "bucket",
         F.col("covariate").alias("x"), *MEASURES,
     )
-    traffic = compare_traffic_nearby(spark, root).select(
+    traffic = compare_traffic_nearby(spark, root, rides=rides).select(
         F.col("station_id").cast("string").alias("station"), F.lit("traffic").alias("covariate"), F.lit("").alias("fleet"),
         "bucket", F.col("covariate").alias("x"), *MEASURES,
     )
-    price = compare_fuel_price(spark, root).select(
+    price = compare_fuel_price(spark, root, rides=feed).select(
         "station", F.lit("fuel_price").alias("covariate"), F.lit("").alias("fleet"), "bucket", F.col("price").alias("x"), *MEASURES
     )
-    weather = compare_weather(spark, root).select(
+    weather = compare_weather(spark, root, rides=feed).select(
         "station", F.lit("temperature").alias("covariate"), F.lit("").alias("fleet"), "bucket", F.col("temp").alias("x"), *MEASURES
     )
     return trip.unionByName(traffic).unionByName(price).unionByName(weather)
@@ -223,9 +250,7 @@ def station_weekly_panel(spark: SparkSession, root: str) -> DataFrame:
     speed = filter_date_range(nearby_speed(spark, root), "bucket", *RANGE).select(
         "station_id", "bucket", F.col("speed").alias("nearby_speed"), F.col("weight").alias("speed_weight")
     )
-    names = stations.station_dimension(spark, root).filter(F.col("tsstation").isNotNull()).select(
-        "station_id", F.col("tsstation").alias("station")
-    ).distinct()
+    names = station_names(spark, root)
     fare = fare_mix(spark, root).groupBy("station", "bucket").agg(F.sum("total_users").alias("fare_riders"))
     fare = fare.join(names, "station").groupBy("station_id", "bucket").agg(
         F.sum("fare_riders").cast("long").alias("fare_riders")
