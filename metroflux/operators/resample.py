@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroflux.functions.buckets import label_spine, time_bucket, weekday
+from metroflux.operators.fences import quartiles
 
 
 def _prepare(df: DataFrame, ts: str, freq: str, keys: Sequence[str], weekday_filter: int | None) -> DataFrame:
@@ -99,8 +100,21 @@ def resample_dense_mean(
 def resample_median(
     df: DataFrame, ts: str, freq: str, keys: Sequence[str], cols: Sequence[str], dense: bool = True
 ) -> DataFrame:
-    """Median of non-NULL values (mean of the two middle values for an even count)."""
-    sparse = resample_apply(df, ts, freq, keys, {c: F.median for c in cols})
+    """Median of non-NULL values (mean of the two middle values for an even count).
+
+    The median is taken over a histogram of (group, value) counts, partially
+    aggregated on every executor, so a group holding most of the rows costs
+    one entry per distinct value rather than one per row. Buckets whose rows
+    are all NULL keep a NULL median.
+    """
+    keys = list(keys)
+    prepared = _prepare(df, ts, freq, keys, None)
+    present = prepared.select(*keys, "bucket").distinct()
+    med = quartiles(prepared, cols, [*keys, "bucket"], exact=True, probabilities=(0.5,))
+    wide = med.groupBy(*keys, "bucket").agg(
+        *[F.max(F.when(F.col("measure") == c, F.col("q")[0])).alias(c) for c in cols]
+    )
+    sparse = present.join(wide, [*keys, "bucket"], "left")
     return densify(sparse, keys, freq) if dense else sparse
 
 
