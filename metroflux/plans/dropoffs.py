@@ -182,3 +182,24 @@ def fleet_share_near_stations(spark: SparkSession, root: str) -> DataFrame:
     )
     total = F.col("green") + F.col("yellow")
     return weekly.withColumn("share", F.when(total != 0, F.col("green") / total))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DROPOFF_POINT_COUNTS_SQL = r"""
+WITH t AS (
+  SELECT dropoff_longitude, dropoff_latitude,
+         last_day(CASE WHEN regexp_full_match(dropoff_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                       THEN try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') END::DATE) AS bucket
+  FROM cab_trips WHERE dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL
+),
+m AS (SELECT dropoff_longitude, dropoff_latitude, bucket, count(*) AS trips FROM t WHERE bucket IS NOT NULL GROUP BY ALL),
+spine AS (
+  SELECT dropoff_longitude, dropoff_latitude,
+         unnest(generate_series(date_trunc('month', min(bucket)), date_trunc('month', max(bucket)), INTERVAL 1 MONTH)) AS m0
+  FROM m GROUP BY dropoff_longitude, dropoff_latitude
+)
+SELECT s.dropoff_longitude, s.dropoff_latitude, last_day(s.m0::DATE) AS bucket, coalesce(m.trips, 0)::BIGINT AS trips
+FROM spine s LEFT JOIN m ON m.dropoff_longitude = s.dropoff_longitude AND m.dropoff_latitude = s.dropoff_latitude
+                        AND m.bucket = last_day(s.m0::DATE)
+"""

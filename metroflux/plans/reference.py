@@ -51,8 +51,19 @@ def city_series(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.collect_list(F.struct("bucket", F.col(name).alias("value"))).alias("__series"))
 
 
+# Most buckets a city-wide series may have to be shipped whole to every task (a century of days).
+CITY_SERIES_LIMIT = 40_000
+
+
 def cross_stations(stations: DataFrame, series: DataFrame, name: str) -> DataFrame:
-    """Every station with every bucket of a city-wide series."""
+    """Every station with every bucket of a city-wide series.
+
+    The series has one row per calendar bucket, so it is counted and, under
+    the limit, folded into one value that every station row unpacks.
+    """
+    buckets = series.count()
+    if buckets > CITY_SERIES_LIMIT:
+        raise ValueError(f"a city-wide series of {buckets} buckets is too long to attach to every station")
     one = city_series(series, name)
     return attach_single_row(stations, one).select(
         "station", F.explode("__series").alias("s")

@@ -72,3 +72,35 @@ def test_fits_cover_every_comparison(spark, sf_root):
     assert kinds <= {"trips", "traffic", "fuel_price", "temperature"}
     assert {"fuel_price", "temperature"} <= kinds
     assert fits.groupBy("station", "covariate", "fleet", "measure").count().filter("count > 1").count() == 0
+
+
+def test_traffic_comparison_is_the_strict_fence_of_the_alignment(spark, sf_root):
+    near = compare.filter_date_range(compare.nearby_speed(spark, sf_root), "bucket", *compare.RANGE).toPandas()
+    near["covariate"] = near["speed"] / (1.5 * near["weight"])
+    fenced = compare.compare_traffic_nearby(spark, sf_root).toPandas()
+    kept = []
+    for _, g in near.dropna(subset=["covariate"]).groupby("station_id"):
+        kept.append(g[_strict_inside(g["covariate"])])
+    want = pd.concat(kept)
+    assert sorted(zip(want.station_id, want.bucket)) == sorted(zip(fenced.station_id, fenced.bucket))
+
+
+def test_panel_agrees_with_its_parts(spark, sf_root):
+    panel = compare.station_weekly_panel(spark, sf_root)
+    assert panel.groupBy("station_id", "bucket").count().filter("count > 1").count() == 0
+    rides = {(r.station_id, r.bucket): (r.delent, r.delex) for r in compare.station_ridership(spark, sf_root).collect()}
+    city = {r.bucket: (r.price, r.temp) for r in compare.citywide_weekly_series(spark, sf_root, ("2015-12-27", "2018-01-07")).collect()}
+    for r in panel.collect():
+        assert rides.get((r.station_id, r.bucket), (None, None)) == (r.delent, r.delex)
+        price, temp = city.get(r.bucket, (None, None))
+        assert r.price == pytest.approx(price) if price is not None else r.price is None
+        assert r.temp == pytest.approx(temp) if temp is not None else r.temp is None
+
+
+def test_radius_cut_offs_grow_neighbourhoods(spark, sf_root):
+    fits = compare.radius_sensitivity_fits(spark, sf_root).toPandas()
+    assert not fits.duplicated(["station_id", "fleet", "radius", "measure"]).any()
+    assert set(fits.radius) <= {0.25, 0.5, 0.75, 1.0, 1.25}
+    bridge = compare.geography.zone_bridge(spark, sf_root).toPandas()
+    for (sid, radius), _ in fits.groupby(["station_id", "radius"]):
+        assert (bridge[(bridge.station_id == sid)].weight <= radius).any()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from metroflux.plans import quality, trips
+from metroflux.plans import dropoffs, quality, trips
 from tests.compare import assert_matches
 
 CASES = [
@@ -15,6 +15,7 @@ CASES = [
     (trips.describe_trip_measures, trips.TRIP_MEASURES_SQL),
     (trips.iqr_cap_trips, trips.IQR_CAPPED_TRIPS_SQL),
     (quality.feed_quality_report, quality.FEED_QUALITY_SQL),
+    (dropoffs.monthly_dropoff_point_counts, dropoffs.DROPOFF_POINT_COUNTS_SQL),
 ]
 
 
