@@ -138,11 +138,21 @@ def zone_lookup(
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """The cell table of ``zone_cell_table``, marked for broadcast when its measured size allows."""
+    return zone_lookup_checked(zones, key, rings, cell, broadcast_limit)[0]
+
+
+def zone_lookup_checked(
+    zones: DataFrame,
+    key: str,
+    rings: str = "rings",
+    cell: float = DEFAULT_CELL,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> tuple[DataFrame, bool]:
+    """``zone_lookup`` and whether it is broadcast (its measured size is under the limit)."""
     table = zone_cell_table(zones, key, rings, cell)
-    table, _ = _broadcast_if_small(
+    return _broadcast_if_small(
         table, F.aggregate(F.col("zones"), F.lit(0), lambda acc, z: acc + F.size(z["edges"])), broadcast_limit
     )
-    return table
 
 
 def assign_zone(

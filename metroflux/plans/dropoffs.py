@@ -20,7 +20,7 @@ from metroflux.functions.buckets import FREQ_CODES
 from metroflux.operators.relational import attach_proximity as join_bridge
 from metroflux.operators.relational import weight_by_distance as weighted_value
 from metroflux.operators.resample import densify, resample_count, resample_sum
-from metroflux.operators.spatial import assign_zone, zone_lookup
+from metroflux.operators.spatial import BROADCAST_LIMIT_BYTES, assign_zone, zone_lookup_checked
 from metroflux.plans.geography import zone_bridge, zones_in_degrees
 from metroflux.session import stage_path
 from metroflux.sources import sinks
@@ -31,11 +31,12 @@ def _zones(spark: SparkSession, root: str) -> DataFrame:
     return zones_in_degrees(spark, root).select("location_id", "rings")
 
 
-def located_trips(spark: SparkSession, root: str) -> DataFrame:
+def located_trips(spark: SparkSession, root: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """``fleet, pudatetime, dodatetime, passengers, distance, pulocationid, dolocationid``.
 
     Rows that carry coordinates and no zone ids are located in the zone
-    polygons; the others pass through with their ids.
+    polygons; the others pass through with their ids. The zone lookup is
+    broadcast when its measured size is under ``broadcast_limit`` bytes.
     """
     raw = read_table(spark, root, "cab_trips").select(
         parse.fleet_of("source_file").alias("fleet"),
@@ -54,16 +55,30 @@ def located_trips(spark: SparkSession, root: str) -> DataFrame:
     has_coords = F.lit(False)
     for c in ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"):
         has_coords = has_coords | F.col(c).isNotNull()
-    coordinate_era = raw.filter(~has_ids & has_coords)
-    zone_era = raw.filter(has_ids | ~has_coords)
+    coordinate_era = ~has_ids & has_coords
+    cols = ["fleet", "pudatetime", "dodatetime", "passengers", "distance", "pulocationid", "dolocationid"]
 
     zones = _zones(spark, root)
-    lookup = zone_lookup(zones, "location_id")
-    located = assign_zone(coordinate_era, "pickup_longitude", "pickup_latitude", zones, "location_id", "__pu", lookup=lookup)
+    lookup, broadcast = zone_lookup_checked(zones, "location_id", broadcast_limit=broadcast_limit)
+    if broadcast:
+        # One pass over the trips: only coordinate-era rows get lookup coordinates, so the
+        # broadcast lookup finds nothing for the others and their ids pass through.
+        marked = raw.withColumn("__coord", coordinate_era)
+        for side in ("pickup", "dropoff"):
+            for axis in ("longitude", "latitude"):
+                marked = marked.withColumn(f"__{side}_{axis}", F.when(F.col("__coord"), F.col(f"{side}_{axis}")))
+        located = assign_zone(marked, "__pickup_longitude", "__pickup_latitude", zones, "location_id", "__pu", lookup=lookup)
+        located = assign_zone(located, "__dropoff_longitude", "__dropoff_latitude", zones, "location_id", "__do", lookup=lookup)
+        return located.select(
+            *cols[:5],
+            F.when(F.col("__coord"), F.col("__pu")).otherwise(F.col("pulocationid")).alias("pulocationid"),
+            F.when(F.col("__coord"), F.col("__do")).otherwise(F.col("dolocationid")).alias("dolocationid"),
+        )
+    # A lookup too large to broadcast is joined by a shuffle; only coordinate-era rows take part.
+    located = assign_zone(raw.filter(coordinate_era), "pickup_longitude", "pickup_latitude", zones, "location_id", "__pu", lookup=lookup)
     located = assign_zone(located, "dropoff_longitude", "dropoff_latitude", zones, "location_id", "__do", lookup=lookup)
     located = located.withColumn("pulocationid", F.col("__pu")).withColumn("dolocationid", F.col("__do"))
-    cols = ["fleet", "pudatetime", "dodatetime", "passengers", "distance", "pulocationid", "dolocationid"]
-    return located.select(*cols).unionByName(zone_era.select(*cols))
+    return located.select(*cols).unionByName(raw.filter(~coordinate_era).select(*cols))
 
 
 def clean_trip_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -22,3 +22,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, root, job, sql):
     assert_matches(job(spark, root), root, sql)
+
+
+def test_trip_location_is_the_same_with_or_without_broadcast(spark, root):
+    from tests.compare import rows_of
+
+    one_pass = dropoffs.located_trips(spark, root)
+    split = dropoffs.located_trips(spark, root, broadcast_limit=0)
+    assert rows_of(one_pass) == rows_of(split)
+    zone_era = one_pass.filter("pulocationid is not null").count()
+    assert zone_era > 0
