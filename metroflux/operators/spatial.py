@@ -85,10 +85,14 @@ def _explode_cells(df: DataFrame, cell: float) -> DataFrame:
 
 
 def zone_cell_table(zones: DataFrame, key: str, rings: str = "rings", cell: float = DEFAULT_CELL) -> DataFrame:
-    """Per grid cell, the zones whose box covers it with the edges a ray from the cell can cross.
+    """Per grid cell, the zones that may contain its points.
 
     Returns ``cx, cy, zones`` where ``zones`` is an array of
-    ``struct(id, edges)`` sorted by id.
+    ``struct(id, interior, edges)`` sorted by id. A cell that no edge of a
+    zone touches lies wholly inside or wholly outside that zone: inside, the
+    zone is listed with ``interior`` true and no edges, so its points need no
+    test; outside, the zone is left out. Otherwise ``edges`` holds the zone's
+    edges that a rightward ray from the cell can cross.
     """
     edges = polygon_edges(zones.filter(F.col(rings).isNotNull()), key, rings)
     boxes = edges.groupBy(key).agg(
@@ -116,9 +120,26 @@ def zone_cell_table(zones: DataFrame, key: str, rings: str = "rings", cell: floa
     grouped = per_cell.groupBy("cx", "cy", key).agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")
     )
-    return grouped.groupBy("cx", "cy").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(key).alias("id"), "edges"))).alias("zones")
+    # Cells an edge's bounding box covers; cell indices are monotone in the coordinate, so a
+    # point that indexes into any other cell has no edge of the zone between it and the centre.
+    touched = _explode_cells(edges, cell).select(key, "cx", "cy").distinct().withColumn("__touched", F.lit(True))
+    marked = grouped.join(touched, [key, "cx", "cy"], "left")
+    centre_x = (F.col("cx").cast("double") + 0.5) * F.lit(cell)
+    centre_y = (F.col("cy").cast("double") + 0.5) * F.lit(cell)
+    free = F.col("__touched").isNull()
+    interior = free & inside_even_odd(centre_x, centre_y, F.col("edges"), strict=True)
+    kept = marked.withColumn("__interior", interior).filter(~free | F.col("__interior"))
+    entry = F.struct(
+        F.col(key).alias("id"),
+        F.col("__interior").alias("interior"),
+        F.when(F.col("__interior"), F.filter("edges", lambda e: F.lit(False))).otherwise(F.col("edges")).alias("edges"),
     )
+    return kept.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(entry)).alias("zones"))
+
+
+def contains(z: Column, px: Column, py: Column, strict: bool) -> Column:
+    """Whether the zone entry ``z`` of a cell table contains the point."""
+    return z["interior"] | inside_even_odd(px, py, z["edges"], strict=strict)
 
 
 def _broadcast_if_small(table: DataFrame, edge_count: Column, limit: int) -> tuple[DataFrame, bool]:
@@ -179,7 +200,7 @@ def assign_zone(
     )
     joined = keyed.join(table, ["cx", "cy"], "left")
     px, py = F.col(lon), F.col(lat)
-    hits = F.filter(F.col("zones"), lambda z: inside_even_odd(px, py, z["edges"], strict=True))
+    hits = F.filter(F.col("zones"), lambda z: contains(z, px, py, strict=True))
     zone = F.when(F.size(hits) > 0, F.array_min(F.transform(hits, lambda z: z["id"])))
     return joined.withColumn(out, zone.cast("long")).drop("cx", "cy", "zones")
 
@@ -251,7 +272,7 @@ def ring_polygon_matches(
     keyed = first.withColumn("cx", _cell_index(F.col("px"), cell)).withColumn("cy", _cell_index(F.col("py"), cell))
     ring_in_zone = keyed.join(table, ["cx", "cy"]).select(
         *site_keys, "px", "py", F.explode("zones").alias("z")
-    ).filter(inside_even_odd(F.col("px"), F.col("py"), F.col("z.edges"), strict=False)).select(
+    ).filter(contains(F.col("z"), F.col("px"), F.col("py"), strict=False)).select(
         *site_keys, F.col("z.id").alias(zone_key)
     )
 

@@ -205,3 +205,31 @@ def test_bridge_keeps_smallest_radius(spark, sf_root):
     for pair in at_half - at_quarter:
         assert bridge[pair] == 0.5
     assert set(bridge.values()) <= {0.25, 0.5, 0.75, 1.0, 1.25}
+
+
+def _python_inside(px, py, rings):
+    """Even-odd test over all rings; points on an edge count as outside."""
+    crossings = 0
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            if min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2):
+                if (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0:
+                    return False
+            if (y1 > py) != (y2 > py) and px < x1 + (py - y1) * (x2 - x1) / (y2 - y1):
+                crossings += 1
+    return crossings % 2 == 1
+
+
+def test_interior_cells_agree_with_a_plain_even_odd_test(spark):
+    # A zone much larger than the cells, with a hole and a slanted edge, so that most cells are interior.
+    outer = [(0.0, 0.0), (1.0, 0.0), (1.0, 0.7), (0.6, 1.0), (0.0, 1.0), (0.0, 0.0)]
+    hole = _square(0.41, 0.41, 0.59, 0.59)
+    zones = _zones(spark, [(4, [outer, hole])])
+    grid = [(i, j) for i in range(-2, 103) for j in range(-2, 103)]
+    pts = [(k, i / 100 + 0.003, j / 100 + 0.007) for k, (i, j) in enumerate(grid)]
+    pts += [(len(pts) + k, x, y) for k, (x, y) in enumerate([(0.5, 0.41), (0.41, 0.5), (1.0, 0.3), (0.8, 0.85), (0.0, 0.0)])]
+    df = spark.createDataFrame(pts, "id int, lon double, lat double")
+    got = {r.id: r.zone for r in assign_zone(df, "lon", "lat", zones, "location_id", "zone", cell=0.05).collect()}
+    for k, x, y in pts:
+        want = 4 if (x != 0.0 and y != 0.0 and _python_inside(x, y, [outer, hole])) else None
+        assert got[k] == want, (x, y)
