@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroflux.functions.geometry import inside_even_odd, ring_edges, segments_intersect
+from metroflux.session import checkpoint_root
 
 DEFAULT_CELL = 0.01
 # Largest cell lookup table broadcast to every executor, in estimated bytes.
@@ -169,8 +170,14 @@ def zone_lookup_checked(
     cell: float = DEFAULT_CELL,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> tuple[DataFrame, bool]:
-    """``zone_lookup`` and whether it is broadcast (its measured size is under the limit)."""
-    table = zone_cell_table(zones, key, rings, cell)
+    """``zone_lookup`` and whether it is broadcast (its measured size is under the limit).
+
+    The table (one row per grid cell of the zones) is written once to the
+    session's checkpoint folder, so measuring it and joining it do not build
+    it twice.
+    """
+    checkpoint_root(zones.sparkSession)
+    table = zone_cell_table(zones, key, rings, cell).checkpoint()
     return _broadcast_if_small(
         table, F.aggregate(F.col("zones"), F.lit(0), lambda acc, z: acc + F.size(z["edges"])), broadcast_limit
     )

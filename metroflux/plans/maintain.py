@@ -29,7 +29,7 @@ from metroflux.functions.parse import file_date, file_month_compact
 from metroflux.plans import ridership, speeds
 from metroflux.session import checkpoint_root, stage_path
 from metroflux.sources import sinks
-from metroflux.sources.feeds import link_readings, turnstile_readings
+from metroflux.sources.feeds import DEVICE, link_readings, turnstile_readings
 from metroflux.sources.tables import read_table
 
 
@@ -87,16 +87,31 @@ def merge_into_store(
 def merge_ridership_batch(spark: SparkSession, batch_raw: DataFrame, store: str, table: str) -> None:
     """Merge one batch of landed turnstile rows and refresh the weekly station table.
 
-    Yearly fences and deltas across a New Year depend on neighbouring years, so
-    every bucket year from the earliest touched reading year on is recomputed.
+    A reading changes its own year's fences and, across a New Year, the next
+    year's first delta; a week labelled early in a year holds the last days of
+    the year before. So deltas and fences are recomputed from the year before
+    the earliest touched year on, and every bucket year from the earliest
+    touched year on is rewritten. Each device's last reading before that
+    window is taken with one aggregate over the older partitions, so older
+    history is never run through the delta window again.
     """
     typed = turnstile_readings(batch_raw)
     rows = typed.withColumn("year", F.coalesce(F.year("reading_at"), F.year("file_date")))
     touched = merge_into_store(spark, rows, store, "year", ["source_file", "line_number"], rows.schema)
     if not touched:
         return
-    stored = sinks.read_back(spark, store, rows.schema).drop("year")
-    weekly = ridership.series_of(ridership.cleaned_of(ridership.deltas_of(stored).withColumn("year", F.year("reading_at"))))
+    start = min(touched) - 1
+    stored = sinks.read_back(spark, store, rows.schema)
+    recent = stored.filter(F.col("year") >= start)
+    order = F.struct(*[F.col(c) for c in ridership.READING_ORDER])
+    seeds = (
+        stored.filter((F.col("year") < start) & F.col("reading_at").isNotNull())
+        .groupBy(*DEVICE)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in rows.columns]), order).alias("r"))
+        .select("r.*")
+    )
+    deltas = ridership.deltas_of(recent.unionByName(seeds).drop("year")).withColumn("year", F.year("reading_at"))
+    weekly = ridership.series_of(ridership.cleaned_of(deltas.filter(F.col("year") >= start)))
     refreshed = weekly.withColumn("year", F.year("bucket")).filter(F.col("year") >= min(touched))
     overwrite_partitions(refreshed.checkpoint(), table, ["year"])
 
