@@ -32,11 +32,12 @@ def shared_keys(postings: DataFrame, key: str, node: str) -> DataFrame:
 def in_blocks(members: DataFrame, key: str, node: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``block``: any two members of a key share at least one block, and a block holds about 2 * block_rows members.
 
-    A group within ``block_rows`` is one block. A larger one is dealt into parts by a
+    Keys with the same members count once. A group within ``block_rows`` is one block. A larger one is dealt into parts by a
     hash of its nodes, and every two parts form a block, so a hot group is spread
     over many tasks and no pair of members is missed.
     """
-    sizes = members.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    sizes = members.groupBy(key).agg(F.count("*").alias("_n"), F.bit_xor(F.xxhash64(node)).alias("_members")).where("_n > 1")
+    sizes = sizes.groupBy("_n", "_members").agg(F.min(key).alias(key)).drop("_members")
     parts = F.ceil(F.col("_n") / block_rows).cast("int")
     dealt = (
         members.join(sizes, key)

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metroflux.llm.bloom import FILTER_BLOCKS, bloom_filter, probe
 from metroflux.llm.text import LOWER, UPPER
 
-#: 64-bit blocks of the filter: it takes 262,144 rows at most, however long the list. A longer list only lets more
-#: urls through to the exact join.
-FILTER_BLOCKS = 1 << 18
-
-#: Bits that each listed url sets in its block.
-BITS = 5
-
 #: Host prefixes that name another door to the same site.
 SAME_SITE = r"^(www|m)\."
 
@@ -32,25 +26,6 @@ def canonical(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, SAME_SITE, ""), F.regexp_replace(path, r"(\.html)?/*$", ""))
 
 
-def bloom_blocks(keys: DataFrame, key: str, blocks: int = FILTER_BLOCKS) -> DataFrame:
-    """A blocked Bloom filter as rows ``block, bits``: each key sets its bits in one 64-bit block."""
-    return keys.groupBy(_block(key, blocks).alias("block")).agg(F.bit_or(_mask(key)).alias("bits"))
-
-
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
-
-
-def _mask(key: str) -> Column:
-    """Bits chosen by five groups of six bits of a second hash."""
-    second = F.xxhash64(F.lit(1), key)
-    mask = F.lit(0).cast("long")
-    for n in range(BITS):
-        place = F.shiftrightunsigned(second, 6 * n).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
-
-
 def judge_urls(
     pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str]], blocks: int = FILTER_BLOCKS, id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
@@ -75,10 +50,7 @@ def judge_urls(
 
     listed_host, listed_path = host_and_path(F.col("url"))
     pages_listed = listed.select(canonical(listed_host, listed_path).alias("page")).where("page <> ''").distinct()
-    filter_rows = bloom_blocks(pages_listed, "page", blocks).withColumnRenamed("block", "_block")
-    probed = seen.withColumn("_block", _block("page", blocks)).join(F.broadcast(filter_rows), "_block", "left")
-    possible = F.coalesce(F.col("bits").bitwiseAND(_mask("page")) == _mask("page"), F.lit(False))
-    probed = probed.select(*seen.columns, possible.alias("possible"))
+    probed = probe(seen, "page", bloom_filter(pages_listed, "page", blocks), blocks)
     exact = probed.where("possible").join(pages_listed.withColumn("listed", F.lit(True)), "page", "left")
     columns = ["id", "host", "path", "rule", "says", F.coalesce("listed", F.lit(False)).alias("listed")]
     judged = exact.select(*columns).union(probed.where("not possible").withColumn("listed", F.lit(False)).select(*columns))
