@@ -30,7 +30,7 @@ def words(text: bytes) -> list[bytes]:
 
 
 def map_texts(
-    docs: DataFrame, id_col: str, text_col: str, schema: str, rows: Callable[[list, list[bytes]], Iterable[tuple]]
+    docs: DataFrame, id_col: str, text_col: str, schema: str, rows: Callable[[list, list[bytes]], Iterable[tuple]], size: int = 500
 ) -> DataFrame:
     """Apply ``rows(ids, texts)`` to slices of all documents; it returns tuples that fit ``schema``.
 
@@ -41,8 +41,8 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, size):
+                part = batch.slice(at, size)
                 if out := list(rows(part.column(0).to_pylist(), text_bytes(part.column(1)))):
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), arrow.types)], schema=arrow)
 
