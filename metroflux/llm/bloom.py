@@ -19,10 +19,17 @@ def bloom_filter(keys: DataFrame, key: str, blocks: int = FILTER_BLOCKS) -> Data
 
 
 def probe(rows: DataFrame, key: str, bloom: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
-    """Add ``possible``: false where the key is certainly not in the filter."""
+    """Add ``_possible``: false where the key is certainly not in the filter."""
     joined = rows.withColumn("_block", _block(key, blocks)).join(F.broadcast(bloom), "_block", "left")
     possible = F.coalesce(F.col("_bits").bitwiseAND(_mask(key)) == _mask(key), F.lit(False))
-    return joined.select(*[joined[c] for c in rows.columns], possible.alias("possible"))
+    return joined.select(*[joined[c] for c in rows.columns], possible.alias("_possible"))
+
+
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``dropped``; only rows that may be in it are shuffled. Null keys stay."""
+    keys = dropped.select(key).distinct()
+    probed = probe(rows, key, bloom_filter(keys, key))
+    return probed.where("_possible").join(keys, key, "left_anti").select(*rows.columns).union(probed.where("not _possible").select(*rows.columns))
 
 
 def _block(key: str, blocks: int) -> Column:

@@ -95,7 +95,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     places = lines.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("row", "n")).alias("at"))
     places = places.groupBy("at.row").agg(F.collect_set("at.n").alias("ns"))
     source = probe(docs.select(F.col(row_col).alias("row"), F.col(text_col).alias("text")), "row", bloom_filter(places, "row"))
-    source = source.where("possible").drop("possible").dropDuplicates(["row"]).join(places, "row")
+    source = source.where("_possible").drop("_possible").dropDuplicates(["row"]).join(places, "row")
     wanted = F.filter(F.split("text", "\n"), lambda x, n: F.array_contains("ns", n))
     texts = source.select(F.lit(0).alias("one"), F.array_join(wanted, "\n").alias("text"))
     texts = map_texts(
@@ -145,11 +145,11 @@ def dedup_lines(
     drops = drops.groupBy(F.col("row").alias(row)).agg(F.collect_list("n").alias("_ns")).checkpoint()
     probed = probe(keyed, row, bloom_filter(drops, row))
     rest = F.filter(F.split(text_col, "\n"), lambda x, n: ~F.array_contains("_ns", n))
-    changed = probed.where("possible").join(drops, row, "left")
+    changed = probed.where("_possible").join(drops, row, "left")
     text = F.when(F.col("_ns").isNull(), F.col(text_col)).otherwise(F.array_join(rest, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     changed = changed.select(*columns, F.greatest(F.size("_ns"), F.lit(0)).cast("long").alias(removed))
-    same = probed.where("not possible").select(*docs.columns, F.lit(0).cast("long").alias(removed))
+    same = probed.where("not _possible").select(*docs.columns, F.lit(0).cast("long").alias(removed))
     return changed.union(same), removed
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflux.llm.text import map_texts, words
+from metroflux.llm.text import map_texts, text_bytes, words
 
 #: Words count by their first bytes, so that inflected forms of a stem share their evidence.
 STEM_BYTES = 6
@@ -138,6 +140,16 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float = 5.0, max_labelled:
     return Model(odds[-1], calibrate(np.array(seen["evidence"].to_pylist()), seen["label"].to_numpy()))
 
 
+def score(text: bytes, model: Model | None) -> tuple[float, list[dict]]:
+    if model is None:
+        return 0.0, []
+    tokens = buckets(text)
+    found, segments = evidence(tokens, model.odds)
+    chance = np.log(len(tokens) + 1.0)
+    passages = [{"start": a, "words": b - a, "score": float(s)} for s, a, b in segments if s > chance]
+    return float(1 / (1 + np.exp(-np.clip(np.dot([*found, 1.0], model.weights), -30, 30)))), passages
+
+
 def score_toxicity(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``id, score, passages`` for every document.
 
@@ -147,18 +159,19 @@ def score_toxicity(docs: DataFrame, model: Model | None, id_col: str = "doc_id",
     model every score is 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = "id long, score double, passages array<struct<start:int,words:int,score:double>>"
+    return map_texts(docs, id_col, text_col, schema, lambda ids, texts: ((i, *score(t, shared.value)) for i, t in zip(ids, texts)))
+
+
+def drop_toxic(docs: DataFrame, model: Model | None, limit: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score less than ``limit``."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([score(t, shared.value)[0] < limit for t in text_bytes(batch.column(place))], pa.bool_()))
 
-    def rows(ids, texts):
-        for i, text in zip(ids, texts):
-            if shared.value is None:
-                yield i, 0.0, []
-                continue
-            tokens = buckets(text)
-            found, segments = evidence(tokens, shared.value.odds)
-            score = 1 / (1 + np.exp(-np.clip(np.dot([*found, 1.0], shared.value.weights), -30, 30)))
-            yield i, float(score), [{"start": a, "words": b - a, "score": float(s)} for s, a, b in segments if s > np.log(len(tokens) + 1.0)]
-
-    return map_texts(docs, id_col, text_col, "id long, score double, passages array<struct<start:int,words:int,score:double>>", rows)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

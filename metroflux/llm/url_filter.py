@@ -51,8 +51,8 @@ def judge_urls(
     listed_host, listed_path = host_and_path(F.col("url"))
     pages_listed = listed.select(canonical(listed_host, listed_path).alias("page")).where("page <> ''").distinct()
     probed = probe(seen, "page", bloom_filter(pages_listed, "page", blocks), blocks)
-    exact = probed.where("possible").join(pages_listed.withColumn("listed", F.lit(True)), "page", "left")
+    exact = probed.where("_possible").join(pages_listed.withColumn("listed", F.lit(True)), "page", "left")
     columns = ["id", "host", "path", "rule", "says", F.coalesce("listed", F.lit(False)).alias("listed")]
-    judged = exact.select(*columns).union(probed.where("not possible").withColumn("listed", F.lit(False)).select(*columns))
+    judged = exact.select(*columns).union(probed.where("not _possible").withColumn("listed", F.lit(False)).select(*columns))
     verdict = F.coalesce("says", F.when(F.col("listed"), "block").otherwise("allow"))
     return judged.select("id", "host", "path", "rule", verdict.alias("verdict"), "listed")
