@@ -1,5 +1,66 @@
-"""A training corpus from raw documents, stage by stage."""
+"""A training corpus from raw documents: filtered, deduplicated, decontaminated and mixed.
+
+Each stage takes ``(spark, docs, root)``, with the documents that the stage before it
+kept, and returns a DataFrame. ``run`` stores each stage's result before the next one
+reads it, so a lost executor never costs more than one stage.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metroflux.llm import decontaminate, line_dedup, simhash_dedup, source_mix, toxicity
+from metroflux.llm.bloom import without
+from metroflux.session import stage_path
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that a model of the labelled ones finds toxic. Without labels of both kinds, all stay."""
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~toxicity.held_out())
+    return toxicity.drop_toxic(docs, toxicity.learn(docs, labels))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one of all equal and similar lines. Documents stay, if need be with an empty text."""
+    found, removed = line_dedup.dedup_lines(docs)
+    size = F.when(F.col(removed) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return found.withColumn("n_chars", size).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies; empty texts are one group."""
+    groups = simhash_dedup.simhash_groups(docs)
+    return without(docs, groups.where("component <> id").select(F.col("id").alias("doc_id")), "doc_id")
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
+    hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return without(docs, hits.where(F.size("hits") > 0).select(F.col("id").alias("doc_id")), "doc_id")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that the mix takes, in its order, with the number of words taken (repeats counted)."""
+    mix = source_mix.mix_sources(docs, source_mix.word_count(), [3, 1, 2]).where("taken > 0")
+    mix = mix.select(F.col("id").alias("doc_id"), "taken", "virtual_finish")
+    return docs.join(mix, "doc_id").orderBy("virtual_finish", "doc_id")
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_repeated_lines),
+    ("near copies", drop_near_copies),
+    ("decontamination", drop_contaminated),
+    ("source mix", mix_sources),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to the documents under ``root``."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for name, stage in STAGES:
+        path = stage_path(spark, name.replace(" ", "-"))
+        stage(spark, docs, root).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
