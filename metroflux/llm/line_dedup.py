@@ -11,6 +11,7 @@ from metroflux.llm.bloom import bloom_filter, probe
 from metroflux.llm.components import connected_components
 from metroflux.llm.groups import each_block, forest, in_blocks, shared_keys
 from metroflux.llm.text import map_texts, words
+from metroflux.session import checkpoint_root
 
 #: Bytes in a shingle: each is one 64-bit number.
 SHINGLE = 8
@@ -70,7 +71,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     lines = map_texts(
         docs, row_col, text_col, "row long, n int, node long",
         lambda ids, texts: ((i, n, line_id(x)) for i, t in zip(ids, texts) for n, x in normal_lines(t, min_words)),
-    )
+    ).checkpoint()
 
     def bands(_, texts):
         found, size = [], 0
@@ -89,7 +90,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
                 yield from zip(keys[:, band].tolist(), map(line_id, found))
 
     postings = map_texts(docs, row_col, text_col, "key long, node long", bands)
-    members = in_blocks(shared_keys(postings, "key", "node"), "key", "node").select("block", "node").checkpoint()
+    members = in_blocks(shared_keys(postings, "key", "node").checkpoint(), "key", "node").select("block", "node").checkpoint()
 
     # The texts of these lines, each read from one of its documents.
     places = lines.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("row", "n")).alias("at"))
@@ -139,6 +140,7 @@ def dedup_lines(
     ones. Null texts stay null, and a document may end up empty. Repeated rows are one
     document: they get equal results. An empty table stays empty.
     """
+    checkpoint_root(docs.sparkSession)
     row, removed = "_row", "_removed"
     keyed = docs.withColumn(row, F.xxhash64(F.col(id_col), F.col(text_col)))
     drops = repeated_lines(keyed, similarity, min_words, text_col, row)
