@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metroflux.session import checkpoint_root
+
 #: 64-bit blocks of a filter: it has 262,144 rows at most, however many keys go in, so it can always be broadcast.
 #: More keys only let more rows through to the exact join behind it.
 FILTER_BLOCKS = 1 << 18
@@ -27,7 +29,8 @@ def probe(rows: DataFrame, key: str, bloom: DataFrame, blocks: int = FILTER_BLOC
 
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``dropped``; only rows that may be in it are shuffled. Null keys stay."""
-    keys = dropped.select(key).distinct()
+    checkpoint_root(rows.sparkSession)
+    keys = dropped.select(key).distinct().checkpoint()
     probed = probe(rows, key, bloom_filter(keys, key))
     return probed.where("_possible").join(keys, key, "left_anti").select(*rows.columns).union(probed.where("not _possible").select(*rows.columns))
 
