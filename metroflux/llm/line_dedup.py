@@ -85,11 +85,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
 
     def banded(found):
         if found:
-            keys = band_keys(found)
-            for band in range(BANDS):
-                yield from zip(keys[:, band].tolist(), map(line_id, found))
+            yield band_keys(found).ravel(), np.repeat(np.array(list(map(line_id, found))), BANDS)
 
-    postings = map_texts(docs, row_col, text_col, "key long, node long", bands)
+    postings = map_texts(docs, row_col, text_col, "keys array<long>, nodes array<long>", bands)
+    postings = postings.select(F.explode(F.arrays_zip("keys", "nodes")).alias("x")).select(F.col("x.keys").alias("key"), F.col("x.nodes").alias("node"))
     members = in_blocks(shared_keys(postings, "key", "node").checkpoint(), "key", "node").select("block", "node").checkpoint()
 
     # The texts of these lines, each read from one of its documents.
