@@ -48,7 +48,7 @@ def _timestamp(text: Column, pattern: str, order: tuple[int, int, int, int, int,
     return F.when(text.rlike(pattern) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def parse_iso_timestamp(c: Column | str) -> Column:
@@ -56,7 +56,7 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     return _timestamp(_col(c), _ISO, (1, 2, 3, 4, 5, 6))
 
 
-_US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+_US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def combine_date_time(date_text: Column | str, time_text: Column | str) -> Column:
@@ -65,9 +65,9 @@ def combine_date_time(date_text: Column | str, time_text: Column | str) -> Colum
     return _timestamp(joined, _US_DATE_TIME, (3, 1, 2, 4, 5, 6))
 
 
-_US24 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
-_US12 = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-_NAMED = r"^(\d{4}) ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
+_US24 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
+_US12 = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])\z"
+_NAMED = r"^(\d{4}) ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])\z"
 
 
 def parse_us_timestamp(c: Column | str) -> Column:
@@ -203,7 +203,7 @@ def midpoint(hi: Column | str, lo: Column | str) -> Column:
 
 def normalise_key(c: Column | str) -> Column:
     """Comparable station key: trimmed, upper-cased, ``/`` replaced by a space."""
-    return F.translate(F.upper(F.trim(_col(c))), "/", " ")
+    return F.translate(F.upper(trim_text(c)), "/", " ")
 
 
 def trim_text(c: Column | str) -> Column:

@@ -107,10 +107,12 @@ def tukey_flags(
 def _attach_group(df: DataFrame, fences: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join the per-group fence row to every row of its group.
 
-    The fence table has one row per group (years, links), so after the
-    aggregation adaptive execution broadcasts it when it is small and falls
-    back to a sort-merge join otherwise. Without groups it is a single row.
+    Years have four digits, so a table of yearly fences is always small enough to
+    broadcast, and the rows stay where they are. Other groups (links) are left to
+    adaptive execution. Without groups there is a single row.
     """
+    if list(by) == ["year"]:
+        return df.join(F.broadcast(fences), "year", "left")
     if by:
         return df.join(fences, list(by), "left")
     return attach_single_row(df, fences)

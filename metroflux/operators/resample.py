@@ -2,10 +2,8 @@
 
 Series are long tables ``(key..., ts, measure...)``. Grouping by a key and a
 bucket emits only observed buckets (sparse). The dense forms add every bucket
-from each key's first to last label: a spine of ``(key, label)`` rows is
-exploded from the per-key label range, and the sparse aggregate is left-joined
-onto it on ``(key, bucket)``. The spine is bounded by keys times the time
-span, never by the row count, and both sides are partitioned on the same keys.
+from each key's first to last label: each bucket makes the empty ones up to the
+next. What a key adds is bounded by the time span, never by the row count.
 
 Rows with a NULL key or timestamp are dropped first: they belong to no bucket.
 """
@@ -14,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflux.functions.buckets import label_spine, time_bucket, weekday
@@ -71,16 +69,17 @@ def densify(
 ) -> DataFrame:
     """Every bucket from each key's first to last label; missing measures filled from ``fill``.
 
-    Measures without a fill value stay NULL in empty buckets.
+    Measures without a fill value stay NULL in empty buckets. Each bucket also makes the
+    empty ones up to its key's next bucket, so the series is computed once.
     """
-    keys = list(keys)
-    ranges = sparse.groupBy(*keys).agg(F.min(bucket).alias("__first"), F.max(bucket).alias("__last"))
-    spine = ranges.select(*keys, F.explode(label_spine(F.col("__first"), F.col("__last"), freq)).alias(bucket))
-    dense = spine.join(sparse, [*keys, bucket], "left")
-    for c, v in (fill or {}).items():
-        dense = dense.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    keys, fill = list(keys), fill or {}
     measures = [c for c in sparse.columns if c not in keys and c != bucket]
-    return dense.select(*keys, bucket, *measures)
+    following = F.lead(bucket).over(Window.partitionBy(*keys).orderBy(bucket))
+    labels = label_spine(F.col(bucket), F.coalesce("__next", F.col(bucket)), freq)
+    until_next = F.filter(labels, lambda x: F.col("__next").isNull() | (x < F.col("__next")))
+    dense = sparse.withColumn("__next", following).select(*keys, F.col(bucket).alias("__own"), *measures, F.explode(until_next).alias(bucket))
+    own = lambda c: F.when(F.col(bucket) == F.col("__own"), F.col(c))
+    return dense.select(*keys, bucket, *[(F.coalesce(own(c), F.lit(fill[c])) if c in fill else own(c)).alias(c) for c in measures])
 
 
 def resample_dense_sum(

@@ -36,8 +36,8 @@ def _file_report(feed: str, df: DataFrame, compare: list[str], bad: Column, late
     return report, quarantine
 
 
-def feed_quality_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Per feed and source file: rows, repeated rows, unreadable times and late rows."""
+def feed_quality_report(spark: SparkSession, root: str, quarantine: str | None = None, out: str | None = None) -> DataFrame:
+    """Per feed and source file: rows, repeated rows, unreadable times and late rows, stored under ``out``."""
     trips = read_table(spark, root, "cab_trips")
     pickup = parse.parse_iso_timestamp("pickup_datetime")
     trip_report = _file_report(
@@ -72,7 +72,7 @@ def feed_quality_report(spark: SparkSession, root: str, quarantine: str | None =
     report = parts[0][0]
     for r, _ in parts[1:]:
         report = report.unionByName(r)
-    return report
+    return sinks.store(report, out or stage_path(spark, "feed_quality"))
 
 
 FEED_QUALITY_SQL = r"""

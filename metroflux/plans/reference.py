@@ -46,28 +46,16 @@ def melt_price_matrix(spark: SparkSession, root: str) -> DataFrame:
     return long.select(parse.parse_month_year("month", "year").alias("date"), "price")
 
 
-def city_series(df: DataFrame, name: str) -> DataFrame:
-    """Fold a city-wide ``(bucket, value)`` series into one row holding an array."""
-    return df.agg(F.collect_list(F.struct("bucket", F.col(name).alias("value"))).alias("__series"))
+def cross_stations(stations: DataFrame, series: DataFrame, name: str, days: int = 1) -> DataFrame:
+    """Every station with every bucket of a city-wide series whose buckets are ``days`` apart, or a multiple of that.
 
-
-# Most buckets a city-wide series may have to be shipped whole to every task (a century of days).
-CITY_SERIES_LIMIT = 40_000
-
-
-def cross_stations(stations: DataFrame, series: DataFrame, name: str) -> DataFrame:
-    """Every station with every bucket of a city-wide series.
-
-    The series has one row per calendar bucket, so it is counted and, under
-    the limit, folded into one value that every station row unpacks.
+    Each station gets its own calendar from the series' first to its last bucket, which
+    is then joined with the series on the bucket.
     """
-    buckets = series.count()
-    if buckets > CITY_SERIES_LIMIT:
-        raise ValueError(f"a city-wide series of {buckets} buckets is too long to attach to every station")
-    one = city_series(series, name)
-    return attach_single_row(stations, one).select(
-        "station", F.explode("__series").alias("s")
-    ).select("station", F.col("s.bucket").alias("bucket"), F.col("s.value").alias(name))
+    span = series.agg(F.min("bucket").alias("__first"), F.max("bucket").alias("__last"))
+    calendar = F.sequence("__first", "__last", F.expr(f"interval {days} days"))
+    dated = attach_single_row(stations, span).select("station", F.explode(calendar).alias("bucket"))
+    return dated.join(series.select("bucket", name), "bucket").select("station", "bucket", name)
 
 
 def weekly_price(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +67,7 @@ def align_series(spark: SparkSession, root: str) -> DataFrame:
     """Each station's sparse weekly ridership fully aligned with the weekly fuel price."""
     series = ridership.weekly_series(spark, root)
     stations = series.select("station").distinct()
-    prices = cross_stations(stations, weekly_price(spark, root), "price")
+    prices = cross_stations(stations, weekly_price(spark, root), "price", 7)
     return full_align(series, prices, ["station", "bucket"]).select("station", "bucket", "delent", "delex", "price")
 
 

@@ -26,7 +26,7 @@ from metroflux.sources.feeds import not_header
 from metroflux.sources.tables import read_table
 
 MATCH_THRESHOLD = 89
-# Largest number of candidate stop names shipped whole to every task when all pairs are scored.
+# Most stop names that are shipped whole to every task when all pairs are scored; more are dealt out.
 ALL_PAIRS_CANDIDATE_LIMIT = 100_000
 
 
@@ -48,16 +48,15 @@ def stop_names(spark: SparkSession, root: str) -> DataFrame:
 def name_similarity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Ratio, partial and token-sort scores of every (feed name, stop name) pair.
 
-    The result is by definition every pair, so the stop names (a fixed-size
-    dimension) are broadcast after their count is checked, and each feed
-    name is scored against them where it lies.
+    The result is by definition every pair. Stop names are a small dimension, so
+    they are broadcast when their count allows, and each feed name is scored
+    against them where it lies.
     """
     stops = name_profiles(stop_names(spark, root), "stop_name")
-    count = stops.count()
-    if count > ALL_PAIRS_CANDIDATE_LIMIT:
-        raise ValueError(f"{count} stop names are too many to score against every feed name")
+    small = stops.count() <= ALL_PAIRS_CANDIDATE_LIMIT
     feeds = name_profiles(feed_names(spark, root), "feed_name")
-    pairs = feeds.withColumnRenamed("prof", "fprof").crossJoin(F.broadcast(stops.withColumnRenamed("prof", "sprof")))
+    stops = stops.withColumnRenamed("prof", "sprof")
+    pairs = feeds.withColumnRenamed("prof", "fprof").crossJoin(F.broadcast(stops) if small else stops)
     return score_pairs(pairs, "fprof", "sprof").select("feed_name", "stop_name", "ratio", "partial", "token_sort")
 
 

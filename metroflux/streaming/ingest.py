@@ -29,24 +29,8 @@ from metroflux.session import stage_path
 from metroflux.sources import sinks
 from metroflux.sources.feeds import not_header, trip_records
 from metroflux.functions import parse
-from metroflux.sources.tables import table_path
+from metroflux.sources.tables import LINK_SCHEMA, TRIP_SCHEMA, TURNSTILE_SCHEMA, table_path
 
-# Landed layouts of the three streamed feeds (Spark DDL).
-TURNSTILE_SCHEMA = (
-    "ca string, unit string, scp string, station string, line_names string, division string, "
-    "date_text string, time_text string, description string, entries long, exits long, "
-    "source_file string, line_number long"
-)
-TRIP_SCHEMA = (
-    "source_file string, vendor_id long, pickup_datetime string, dropoff_datetime string, "
-    "passenger_count long, trip_distance double, pickup_longitude double, pickup_latitude double, "
-    "dropoff_longitude double, dropoff_latitude double, pu_location_id long, do_location_id long, "
-    "payment_type long, fare_amount double, total_amount double"
-)
-LINK_SCHEMA = (
-    "reading_id long, link_id long, speed double, travel_time double, status long, "
-    "data_as_of string, source_file string"
-)
 FILES_PER_BATCH = 16
 
 
