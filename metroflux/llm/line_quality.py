@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflux.llm.text import BLANKS, LOWER, UPPER
+from metroflux.session import checkpoint_root
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
+
+#: One blank, for regular expressions.
+BLANK = r"[\x20\x09-\x0D]"
 
 #: Words in the windows that are searched for repetition inside a document.
 WINDOW = 5
@@ -21,7 +24,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), lambda w: w != "")
+    return F.filter(F.split(text, f"{BLANK}+"), lambda w: w != "")
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -65,14 +68,15 @@ def judge_documents(
     repeated windows. Otherwise its lines decide: a line (in lower case, without outer
     blanks) that more than ``min_line_docs`` different documents of a host and more
     than ``max_line_share`` of them hold is page furniture. A document that keeps less
-    than ``min_left`` of its words without such lines is rejected. Exact copies of a
+    than ``min_left`` of its characters without such lines is rejected. Exact copies of a
     document count once, so copying a page does not turn its text into furniture.
 
     Null texts have no words and fail. Documents of a null host share one host. Repeated
     rows get equal results.
     """
+    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.translate(x, BLANKS, "") != "")
+    lines = F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
     seen = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(F.coalesce(F.concat(F.lit("="), F.col(host_col)), F.lit(""))).alias("host"),
@@ -82,21 +86,20 @@ def judge_documents(
     measured = seen.select(
         "id",
         "row",
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length("text") - F.regexp_count("text", F.lit(BLANK))).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _let(_words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).cast("long").alias("r"))).alias("w"),
     ).select("id", "row", F.col("w.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("w.r").alias("n_repeat_words"))
 
-    norm = lambda x: F.xxhash64(F.trim(F.translate(x, UPPER + BLANKS, LOWER + " " * len(BLANKS))))
-    chars = lambda x: F.length(F.translate(x, BLANKS, ""))
+    norm = lambda x: F.xxhash64(F.lower(F.trim(x)))
     of_doc = seen.select(
-        "host", "copy", "row", F.explode(F.transform(lines, lambda x: F.struct(norm(x).alias("line"), chars(x).alias("chars")))).alias("x")
+        "host", "copy", "row", F.explode(F.transform(lines, lambda x: F.struct(norm(x).alias("line"), F.length(x).alias("chars")))).alias("x")
     )
-    of_doc = of_doc.select("host", "copy", "row", "x.line", "x.chars")
+    of_doc = of_doc.select("host", "copy", "row", "x.line", "x.chars").checkpoint()
     different = of_doc.select("host", "line", "copy").distinct()
     common = different.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > min_line_docs)
-    hosts = seen.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
+    hosts = different.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
     common = common.join(hosts, "host").where(F.col("docs") > F.col("host_docs") * max_line_share).select("host", "line", F.lit(True).alias("common"))
     left = of_doc.join(common, ["host", "line"], "left").groupBy("row").agg(
         (F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars"))) / F.sum("chars")).alias("share_left")
