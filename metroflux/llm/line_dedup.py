@@ -11,7 +11,8 @@ from metroflux.llm.bloom import bloom_filter, probe
 from metroflux.llm.components import connected_components
 from metroflux.llm.groups import each_block, forest, in_blocks, shared_keys
 from metroflux.llm.text import map_texts, words
-from metroflux.session import checkpoint_root
+from metroflux.session import checkpoint_root, stage_path
+from metroflux.sources.sinks import store
 
 #: Bytes in a shingle: each is one 64-bit number.
 SHINGLE = 8
@@ -19,7 +20,7 @@ SHINGLE = 8
 #: Of lines with a Jaccard similarity of 0.8, one pair in 200 shares none of ten bands of four hashes.
 BANDS, ROWS = 10, 4
 
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(1, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def normal_lines(text: bytes, min_words: int) -> list[tuple[int, bytes]]:
@@ -43,18 +44,26 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     windows, starts, stops = shingles(lines)
     windows ^= windows >> np.uint64(31)
     windows *= np.uint64(0xBF58476D1CE4E5B9)
-    windows ^= windows >> np.uint64(29)
+    hashes = (windows >> np.uint64(32)).astype(np.uint32)
+    permuted = np.empty_like(hashes)
     bounds = np.stack([starts, stops], axis=1).ravel()
     keys = np.empty((len(lines), BANDS), np.uint64)
     for band in range(BANDS):
         key = np.full(len(lines), band, np.uint64)
         for factor in _FACTORS[band * ROWS : (band + 1) * ROWS]:
-            key = (key ^ np.minimum.reduceat(windows * factor, bounds)[::2]) * np.uint64(0x94D049BB133111EB)
+            np.multiply(hashes, factor, out=permuted)
+            key = (key ^ np.minimum.reduceat(permuted, bounds)[::2]) * np.uint64(0x94D049BB133111EB)
             key ^= key >> np.uint64(32)
         keys[:, band] = key
     return keys.view(np.int64)
 
 
+def different(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once. For some hundred values this takes a fraction of np.unique's time."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def line_id(line: bytes) -> int:
     return xxhash.xxh64_intdigest(line) - (1 << 63)
 
@@ -68,27 +77,31 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     document with the smallest ``row``, so a copied document loses all lines but a
     document of the group keeps them.
     """
-    lines = map_texts(
-        docs, row_col, text_col, "row long, n int, node long",
-        lambda ids, texts: ((i, n, line_id(x)) for i, t in zip(ids, texts) for n, x in normal_lines(t, min_words)),
-    ).checkpoint()
-
-    def bands(_, texts):
-        found, size = [], 0
-        for text in texts:
-            found += (x for _, x in normal_lines(text, min_words))
-            size += len(text)
-            if size > 100_000:  # small enough for the processor's cache
-                yield from banded(found)
-                found, size = [], 0
-        yield from banded(found)
 
-    def banded(found):
-        if found:
-            yield band_keys(found).ravel(), np.repeat(np.array(list(map(line_id, found))), BANDS)
-
-    postings = map_texts(docs, row_col, text_col, "keys array<long>, nodes array<long>", bands)
-    postings = postings.select(F.explode(F.arrays_zip("keys", "nodes")).alias("x")).select(F.col("x.keys").alias("key"), F.col("x.nodes").alias("node"))
+    def rows(ids, texts):
+        held, size = [], 0
+        for i, text in zip(ids, texts):
+            if found := normal_lines(text, min_words):
+                held.append((i, *zip(*found)))
+                size += len(text)
+            if size > 100_000:  # small enough for the processor's cache
+                yield from banded(held)
+                held, size = [], 0
+        yield from banded(held)
+
+    def banded(held):
+        if held:
+            keys = band_keys([x for _, _, found in held for x in found])
+            ends = np.cumsum([len(found) for _, _, found in held])
+            for (i, ns, found), of_text in zip(held, np.split(keys, ends[:-1])):
+                yield i, ns, list(map(line_id, found)), of_text.ravel()
+
+    # Stored by columns, as most readers need the lines without their bands.
+    seen = map_texts(docs, row_col, text_col, "row long, ns array<int>, nodes array<long>, keys array<long>", rows)
+    seen = store(seen, stage_path(docs.sparkSession, "lines"))
+    lines = seen.select("row", F.explode(F.arrays_zip("ns", "nodes")).alias("x")).select("row", F.col("x.ns").alias("n"), F.col("x.nodes").alias("node"))
+    postings = seen.select("nodes", F.posexplode("keys").alias("at", "key"))
+    postings = postings.select("key", F.get("nodes", F.floor(F.col("at") / BANDS).cast("int")).alias("node"))
     members = in_blocks(shared_keys(postings, "key", "node").checkpoint(), "key", "node").select("block", "node").checkpoint()
 
     # The texts of these lines, each read from one of its documents.
@@ -105,7 +118,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
 
     def compare(block):
         windows, starts, stops = shingles([x.encode() for x in block["line"]])
-        sets = [np.unique(windows[a:b]) for a, b in zip(starts, stops)]
+        sets = [different(windows[a:b]) for a, b in zip(starts, stops)]
         sizes = np.array([len(s) for s in sets])
 
         def linked(i, rest):
