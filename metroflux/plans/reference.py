@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metroflux.functions import parse
 from metroflux.operators.fences import attach_single_row
 from metroflux.operators.relational import align_series as full_align
-from metroflux.operators.resample import resample_mean
+from metroflux.operators.resample import densify, resample_mean
 from metroflux.plans import ridership
 from metroflux.sources.feeds import daily_weather, fuel_prices
 from metroflux.sources.tables import read_table
@@ -30,6 +30,13 @@ def load_daily_weather(spark: SparkSession, root: str) -> DataFrame:
     return daily_weather(read_table(spark, root, "weather_daily"))
 
 
+def monthly_weather_means(spark: SparkSession, root: str, weekday: int | None = None) -> DataFrame:
+    """Mean rain, snow and temperature of each month, over all days or one weekday (Monday is 0)."""
+    measures = ["prcp", "snow", "temp"]
+    means = resample_mean(load_daily_weather(spark, root), "date", "month", [], measures, weekday)
+    return densify(means, [], "month").select("bucket", *measures)
+
+
 def price_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Month-by-year grid of mean prices: one row per month abbreviation, one column per year."""
     prices = load_fuel_prices(spark, root).select(
