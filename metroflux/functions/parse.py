@@ -43,9 +43,9 @@ def _part(text: Column, pattern: str, idx: int) -> Column:
 
 
 def _timestamp(text: Column, pattern: str, order: tuple[int, int, int, int, int, int]) -> Column:
-    """Assemble a timestamp from regex groups (year, month, day, hour, minute, second)."""
-    y, mo, d, h, mi, s = (_part(text, pattern, i) for i in order)
-    return F.when(text.rlike(pattern) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    """Read a timestamp from regex groups (year, month, day, hour, minute, second)."""
+    iso = "${}-${}-${} ${}:${}:${}".format(*order)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz"))
 
 
 _ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
@@ -87,11 +87,6 @@ def _parse_us12(text: Column) -> Column:
     return F.when(text.rlike(_US12) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, hour, mi, s))
 
 
-def month_number(abbrev: Column | str) -> Column:
-    """English month abbreviation (any case) to 1-12, else NULL."""
-    return _month_lookup(_col(abbrev))
-
-
 def _month_lookup(abbrev: Column) -> Column:
     pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(abbrev))
     return F.when(pos > 0, pos.cast("int"))

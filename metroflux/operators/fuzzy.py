@@ -71,7 +71,9 @@ def best_matches(
     if threshold < MIN_EXACT_THRESHOLD:
         raise ValueError(f"bigram blocking is exact only for thresholds of {MIN_EXACT_THRESHOLD} or more")
     lp, rp = name_profiles(left, lname), name_profiles(right, rname)
-    scored = score_pairs(candidate_pairs(lp, lname, rp, rname), "lprof", "rprof").select(
+    # Pairs are few bytes but much work: a fixed number of partitions keeps them from being put into one task.
+    pairs = candidate_pairs(lp, lname, rp, rname).repartition(4 * left.sparkSession.sparkContext.defaultParallelism, lname, rname)
+    scored = score_pairs(pairs, "lprof", "rprof").select(
         lname,
         rname,
         F.greatest("ratio", "partial", "token_sort").alias("score"),

@@ -1,14 +1,19 @@
-"""Least-squares trend lines per group, from Spark's built-in regression aggregates.
+"""Least-squares fits per group: trend lines, and models of several covariates.
 
 ``fit_trend`` fits ``y = slope * x + intercept`` by ordinary least squares over
 rows where both values are present. All sums are partial aggregates, so a
 group of any size is fitted in one pass without collecting its rows.
+
+``fit_linear`` fits several covariates at once. Its groups are series of calendar
+buckets, so a group is as long as the calendar and fits in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +49,44 @@ def fit_trend(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
         F.when(ok, F.col("r2")).alias("r2"),
         F.when(ok, se).alias("slope_se"),
     )
+
+
+# Covariates count as dependent when a direction of their standardised values is shorter than this.
+DEPENDENT = 1e-10
+
+
+def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float] | None:
+    """Estimates and standard errors (intercept first) and r2; None where the fit is not determined."""
+    n, terms = len(y), x.shape[1] + 1
+    if n <= terms or (np.ptp(x, axis=0) == 0).any():
+        return None
+    means, centred = x.mean(axis=0), x - x.mean(axis=0)
+    scale = np.linalg.norm(centred, axis=0)
+    u, lengths, v = np.linalg.svd(centred / scale, full_matrices=False)
+    if lengths[-1] < DEPENDENT:
+        return None
+    inverse = v.T / lengths / scale[:, None]
+    from_mean = y - y.mean()
+    slopes = inverse @ (u.T @ from_mean)
+    unexplained, total = np.sum((from_mean - centred @ slopes) ** 2), np.sum(from_mean**2)
+    variance = np.append(1 / n + np.sum((means @ inverse) ** 2), np.sum(inverse**2, axis=1)) * unexplained / (n - terms)
+    return np.append(y.mean() - means @ slopes, slopes), np.sqrt(variance), 1 - unexplained / total if total else np.nan
+
+
+def fit_linear(df: DataFrame, xs: Sequence[str], y: str, by: Sequence[str]) -> DataFrame:
+    """``by..., term, n, coefficient, std_error, r2``: a row for the intercept and each covariate of every group.
+
+    Only rows with all values count. Groups with too few rows for a residual variance, or
+    with a covariate that is constant or depends on the others, get NULL estimates.
+    """
+    by, xs = list(by), list(xs)
+    values = df.select(*by, *[F.col(c).cast("double").alias(c) for c in (*xs, y)]).dropna(subset=[*xs, y])
+    keys = ", ".join(f"{c} {t}" for c, t in values.select(*by).dtypes)
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = least_squares(rows[xs].to_numpy(), rows[y].to_numpy())
+        estimates, errors, r2 = found or (None, None, None)
+        terms = pd.DataFrame({"term": ["intercept", *xs], "n": len(rows), "coefficient": estimates, "std_error": errors, "r2": r2})
+        return terms.assign(**dict(zip(by, key)))[[*by, *terms.columns]]
+
+    return values.groupBy(*by).applyInPandas(fit, f"{keys}, term string, n long, coefficient double, std_error double, r2 double")

@@ -1,4 +1,4 @@
-"""Small relational building blocks: projection, filters, reshaping, joins.
+"""Small relational building blocks: date ranges, reshaping, joins.
 
 Each is a thin, named composition of DataFrame calls so pipelines read as the
 analysis they perform. None collects data to the driver.
@@ -7,24 +7,11 @@ analysis they perform. None collects data to the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metroflux.functions.buckets import weekday
-
-
-def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select and rename: ``{old: new}`` in output order."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
-def filter_weekday(df: DataFrame, ts: str, day: int | None) -> DataFrame:
-    """Keep one weekday (Monday 0); ``None`` keeps every row."""
-    return df if day is None else df.filter(weekday(ts) == int(day))
-
 
 def _as_date(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
@@ -43,18 +30,6 @@ def filter_date_range(df: DataFrame, col: str, start: str | dt.date, end: str |
     return df.filter((c >= F.lit(dt.datetime.combine(lo, dt.time()))) & (c < F.lit(dt.datetime.combine(hi, dt.time()))))
 
 
-def filter_keys(df: DataFrame, col: str, values: Iterable[object]) -> DataFrame:
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
-def fill_defaults(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    return df.fillna(values)
-
-
 def weight_by_distance(value: Column, weight: Column) -> Column:
     """``value / (1.5 * weight)``, the weight being a ring radius in miles; NULL weight gives NULL."""
     return F.try_divide(value, F.lit(1.5) * weight)
@@ -65,15 +40,6 @@ def melt_measures(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name:
     return df.unpivot(list(ids), list(cols), name, value)
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Append tables by column name; missing columns become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return df.dropDuplicates(list(cols)) if cols else df.distinct()
-
-
 def value_range(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Minimum and maximum of each column per group."""
     aggs = []

@@ -82,20 +82,6 @@ def densify(
     return dense.select(*keys, bucket, *[(F.coalesce(own(c), F.lit(fill[c])) if c in fill else own(c)).alias(c) for c in measures])
 
 
-def resample_dense_sum(
-    df: DataFrame, ts: str, freq: str, keys: Sequence[str], cols: Sequence[str]
-) -> DataFrame:
-    """Dense sums; empty buckets are 0."""
-    return densify(resample_sum(df, ts, freq, keys, cols), keys, freq, {c: 0 for c in cols})
-
-
-def resample_dense_mean(
-    df: DataFrame, ts: str, freq: str, keys: Sequence[str], cols: Sequence[str]
-) -> DataFrame:
-    """Dense means; empty buckets are NULL."""
-    return densify(resample_mean(df, ts, freq, keys, cols), keys, freq)
-
-
 def resample_median(
     df: DataFrame, ts: str, freq: str, keys: Sequence[str], cols: Sequence[str], dense: bool = True
 ) -> DataFrame:

@@ -164,6 +164,17 @@ def rollup_nearby(spark: SparkSession, root: str) -> DataFrame:
     return nearby_rollup(spark, root)
 
 
+def nearby_trip_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Dense weekly passengers and miles of the trips that end in each station's neighbour zones, per fleet."""
+    measures = ["passengers", "distance"]
+    trips = located_trips(spark, root).filter(F.col("pulocationid").isNotNull())
+    per_zone = resample_sum(trips, "dodatetime", "week", ["fleet", "dolocationid"], measures)
+    bridge = zone_bridge(spark, root).select("station_id", F.col("locationid").alias("dolocationid"))
+    near = join_bridge(per_zone, bridge, "dolocationid").groupBy("station_id", "fleet", "bucket")
+    sums = near.agg(F.sum("passengers").cast("long").alias("passengers"), F.sum("distance").alias("distance"))
+    return densify(sums, ["station_id", "fleet"], "week", {"passengers": 0, "distance": 0.0})
+
+
 def weight_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """Neighbour drop-offs divided once by 1.5 times the ring radius."""
     r = nearby_rollup(spark, root)

@@ -1,18 +1,12 @@
 """Tables kept current as feed files keep landing.
 
-Each merge is idempotent, so a batch that is merged twice (a retried job, a
-stream restarted after a crash) changes nothing:
-
-* landed rows are merged into a row store partitioned by time, de-duplicated
-  on the feed's own identity (``source_file, line_number`` for turnstile
-  readings, ``reading_id`` for link readings);
-* only the partitions a batch touches are rewritten (dynamic partition
-  overwrite), and derived tables are recomputed from the store for those
-  partitions and written the same way.
-
-Rewriting a partition that the same job reads would read half-written data,
-so the merged rows are first cut from their lineage with ``checkpoint()``
-into the session's checkpoint folder (shared storage on a cluster).
+A merge may be stopped at any point and run again, and a batch may be merged twice:
+
+* landed rows are appended to a row store partitioned by time, which is never
+  rewritten. A row that landed twice is read once, by the feed's own identity
+  (``source_file, line_number`` for turnstile readings, ``reading_id`` for link readings);
+* derived tables are recomputed from the store for the partitions that a batch touches,
+  and only these are replaced. If a crash loses one, merging the batch again restores it.
 """
 
 from __future__ import annotations
@@ -22,12 +16,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from metroflux.functions.buckets import hour_label
 from metroflux.functions.parse import file_date, file_month_compact
 from metroflux.plans import ridership, speeds
-from metroflux.session import checkpoint_root, stage_path
+from metroflux.session import stage_path
 from metroflux.sources import sinks
 from metroflux.sources.feeds import DEVICE, link_readings, turnstile_readings
 from metroflux.sources.tables import read_table
@@ -40,11 +33,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file rather than a folder."""
     fs, p = _hadoop_path(spark, path)
@@ -61,24 +49,10 @@ def overwrite_partitions(df: DataFrame, path: str, by: Iterable[str]) -> None:
     )
 
 
-def merge_into_store(
-    spark: SparkSession, new_rows: DataFrame, store: str, partition: str, identity: list[str], schema: StructType
-) -> list:
-    """Merge ``new_rows`` into the partitioned row store; return the partition values touched.
-
-    Rows already in the store (same ``identity``) are not added again.
-    """
-    checkpoint_root(spark)
-    touched = [r[0] for r in new_rows.select(partition).distinct().collect()]
-    if not touched:
-        return []
-    merged = new_rows
-    if _exists(spark, store):
-        old = sinks.read_back(spark, store, schema).filter(F.col(partition).isin(touched))
-        merged = old.unionByName(new_rows)
-    merged = merged.dropDuplicates(identity).checkpoint()
-    overwrite_partitions(merged, store, [partition])
-    return touched
+def add_to_store(new_rows: DataFrame, store: str, partition: str) -> list:
+    """Append ``new_rows`` to the partitioned row store; return the partition values touched."""
+    new_rows.write.mode("append").partitionBy(partition).parquet(store)
+    return [r[0] for r in new_rows.select(partition).distinct().collect()]
 
 
 # ---------------------------------------------------------------- weekly ridership
@@ -97,12 +71,12 @@ def merge_ridership_batch(spark: SparkSession, batch_raw: DataFrame, store: str,
     """
     typed = turnstile_readings(batch_raw)
     rows = typed.withColumn("year", F.coalesce(F.year("reading_at"), F.year("file_date")))
-    touched = merge_into_store(spark, rows, store, "year", ["source_file", "line_number"], rows.schema)
+    touched = add_to_store(rows, store, "year")
     if not touched:
         return
     start = min(touched) - 1
     stored = sinks.read_back(spark, store, rows.schema)
-    recent = stored.filter(F.col("year") >= start)
+    recent = stored.filter(F.col("year") >= start).dropDuplicates(["source_file", "line_number"])
     order = F.struct(*[F.col(c) for c in ridership.READING_ORDER])
     seeds = (
         stored.filter((F.col("year") < start) & F.col("reading_at").isNotNull())
@@ -113,7 +87,7 @@ def merge_ridership_batch(spark: SparkSession, batch_raw: DataFrame, store: str,
     deltas = ridership.deltas_of(recent.unionByName(seeds).drop("year")).withColumn("year", F.year("reading_at"))
     weekly = ridership.series_of(ridership.cleaned_of(deltas.filter(F.col("year") >= start)))
     refreshed = weekly.withColumn("year", F.year("bucket")).filter(F.col("year") >= min(touched))
-    overwrite_partitions(refreshed.checkpoint(), table, ["year"])
+    overwrite_partitions(refreshed, table, ["year"])
 
 
 def merge_weekly_ridership(spark: SparkSession, root: str, out: str | None = None, batch_months: int = 3) -> DataFrame:
@@ -156,14 +130,15 @@ HOURLY_COLUMNS = ["link_id", "hour", "speed", "travel_time", "n"]
 def merge_link_batch(spark: SparkSession, batch_raw: DataFrame, store: str, table: str) -> None:
     """Merge one batch of landed link readings and refresh the hourly table for the months touched.
 
-    A reading repeated in a later file (same ``reading_id``) is stored once.
+    A reading repeated in a later file (same ``reading_id``) counts once.
     """
     typed = link_readings(batch_raw).filter(F.col("reading_at").isNotNull())
     rows = typed.withColumn("month", F.date_format("reading_at", "yyyy-MM"))
-    touched = merge_into_store(spark, rows, store, "month", ["reading_id"], rows.schema)
+    touched = add_to_store(rows, store, "month")
     if not touched:
         return
     stored = sinks.read_back(spark, store, rows.schema).filter(F.col("month").isin(touched))
+    stored = stored.dropDuplicates(["reading_id"])
     hourly = stored.groupBy("link_id", hour_label("reading_at").alias("hour"), "month").agg(
         F.avg("speed").alias("speed"), F.avg("travel_time").alias("travel_time"), F.count("*").alias("n")
     )

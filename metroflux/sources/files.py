@@ -1,9 +1,8 @@
 """Readers of raw feed files as they are published (CSV text), before landing.
 
 * ``scan_csv_positional``: columns picked by position, every field read as
-  text, leading blanks skipped; header lines repeated inside merged files and
-  preamble lines are dropped by content, not by line number (Spark rows have
-  no line numbers).
+  text, leading blanks skipped; header lines, also those repeated inside merged
+  files, are dropped by content, not by line number (Spark rows have none).
 * ``scan_csv_named``: columns picked by their trimmed, case-insensitive header
   name, in UTF-8 or another encoding.
 * ``scan_periods``: only the files of the wanted periods (years, months or
@@ -17,6 +16,8 @@ All readers take explicit schemas; nothing is inferred.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,13 +34,13 @@ def scan_csv_positional(
     paths: str | Sequence[str],
     columns: dict[int, str],
     width: int,
-    drop_when: Column | None = None,
+    header: dict[int, str] | None = None,
 ) -> DataFrame:
     """Text columns picked by position (0-based) from headerless CSV files of ``width`` fields.
 
-    ``drop_when`` drops lines by content (a header line repeated inside a
-    merged file, a preamble); by default a line whose picked fields equal
-    their own column names is dropped.
+    ``header`` holds some positions with the text that the files' header line has
+    there, in any case (``{0: "C/A"}``). Lines with all of these are dropped wherever
+    they stand, as merged files repeat their header.
     """
     raw = (
         spark.read.schema(_text_schema(width))
@@ -48,22 +49,23 @@ def scan_csv_positional(
         .option("mode", "PERMISSIVE")
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    picked = raw.select(*[F.col(f"_c{pos}").alias(name) for pos, name in sorted(columns.items())])
-    if drop_when is None:
-        is_header = F.lit(True)
-        for name in columns.values():
-            is_header = is_header & F.coalesce(F.upper(F.trim(F.col(name))) == name.upper(), F.lit(False))
-        drop_when = is_header
-    return picked.filter(~F.coalesce(drop_when, F.lit(False)))
+    if header:
+        same = [F.coalesce(F.upper(F.trim(f"_c{pos}")) == text.upper(), F.lit(False)) for pos, text in header.items()]
+        raw = raw.filter(~reduce(and_, same))
+    return raw.select(*[F.col(f"_c{pos}").alias(name) for pos, name in sorted(columns.items())])
 
 
 def scan_csv_named(
     spark: SparkSession, paths: str | Sequence[str], names: Sequence[str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Text columns picked by header name, matched after trimming and lower-casing."""
+    """Text columns picked by header name, matched after trimming and lower-casing.
+
+    All files must have the same header: reading one with other columns, or another order, fails.
+    """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", True)
         .csv(list(paths) if not isinstance(paths, str) else paths)

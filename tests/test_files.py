@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from metroflux.functions import parse
@@ -14,22 +15,21 @@ from metroflux.sources.tables import read_table
 from tests.compare import rows_of
 
 COLUMNS = ["ca", "unit", "scp", "station", "date_text", "time_text", "entries", "exits"]
+HEADER = ["C/A", "UNIT", "SCP", "STATION", "DATE", "TIME", "ENTRIES", "EXITS"]
 
 
 def _write_turnstile_files(spark, root: str, out: str) -> None:
     """One headerless CSV folder per weekly file, with the header line repeated inside (as merged files have)."""
     rows = read_table(spark, root, "turnstile_readings").filter(F.col("date_text") != "DATE")
     text = rows.select("source_file", *[F.col(c).cast("string").alias(c) for c in COLUMNS])
-    header = text.select("source_file").distinct().select(
-        "source_file", *[F.lit(c.upper()).alias(c) for c in COLUMNS]
-    )
+    header = text.select("source_file").distinct().select("source_file", *[F.lit(h).alias(c) for c, h in zip(COLUMNS, HEADER)])
     text.unionByName(header).write.partitionBy("source_file").csv(out)
 
 
 def test_positional_scan_round_trips_and_drops_headers(spark, sf_root):
     out = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "turnstile")
     _write_turnstile_files(spark, sf_root, out)
-    back = files.scan_csv_positional(spark, out, {i: c for i, c in enumerate(COLUMNS)}, len(COLUMNS))
+    back = files.scan_csv_positional(spark, out, {i: c for i, c in enumerate(COLUMNS)}, len(COLUMNS), {0: "c/a", 1: "UNIT"})
     back = back.withColumn("entries", F.col("entries").cast("long")).withColumn("exits", F.col("exits").cast("long"))
     want = read_table(spark, sf_root, "turnstile_readings").filter(F.col("date_text") != "DATE").select(*COLUMNS)
     assert rows_of(back) == rows_of(want)
@@ -45,6 +45,13 @@ def test_named_scan_matches_headers_loosely(spark):
     assert [tuple(r) for r in df.orderBy("station id").collect()] == [("1", "Canal St"), ("2", "Wall St")]
 
 
+def test_files_with_another_column_order_are_refused(spark, tmp_path):
+    for name, lines in {"a": "id,name\n1,Canal St\n", "b": "name,id\nBowery,4\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(lines)
+    with pytest.raises(Exception, match="(?i)header"):
+        files.scan_csv_named(spark, str(tmp_path), ["id", "name"]).collect()
+
+
 def test_period_scan_reads_only_wanted_files(spark, sf_root):
     out = tempfile.mkdtemp(prefix="run-csv-")
     trips = read_table(spark, sf_root, "cab_trips").select("source_file", "pickup_datetime", "passenger_count")

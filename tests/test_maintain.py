@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from metroflux.plans import maintain, ridership
@@ -35,6 +37,28 @@ def test_weekly_merge_ignores_batching_and_replays(spark, sf_root):
     assert rows_of(merged) == rows_of(ridership.weekly_series(spark, sf_root))
 
 
+def test_merge_stopped_while_it_replaces_a_partition(spark, sf_root, monkeypatch):
+    base = _fresh()
+    store, table = os.path.join(base, "readings"), os.path.join(base, "weekly")
+    raw = read_table(spark, sf_root, "turnstile_readings")
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    early, late = (raw.filter(F.col("source_file").isin(names)) for names in (files[:60], files[60:]))
+    maintain.merge_ridership_batch(spark, early, store, table)
+
+    def stop(df, path, by):
+        for r in df.select(*by).distinct().collect():
+            shutil.rmtree(os.path.join(path, f"{by[0]}={r[0]}"), ignore_errors=True)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(maintain, "overwrite_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            maintain.merge_ridership_batch(spark, late, store, table)
+    maintain.merge_ridership_batch(spark, late, store, table)
+    merged = spark.read.parquet(table).select("station", "bucket", "delent", "delex")
+    assert rows_of(merged) == rows_of(ridership.weekly_series(spark, sf_root))
+
+
 def test_link_merge_counts_a_reading_once(spark, sf_root):
     base = _fresh()
     store, table = os.path.join(base, "readings"), os.path.join(base, "hourly")

@@ -37,6 +37,31 @@ def test_lines_become_typed_rows(spark, tmp_path):
     assert found == [(3, 1.5, *points), (3, 1.5, *zones), (3, None, *points), (3, 1.5, *zones)]
 
 
+def test_fare_columns_are_found_by_name(spark, tmp_path):
+    rest = ",".join(published.FARE_HEADERS[2:])
+    root = landed(spark, tmp_path, {
+        "fares/fares_160109.csv": ["Swipes", "a, b", f"REMOTE,STATION,FF,SEN/DIS,{rest}", "R1, CANAL ST  ,0012,n/a,7", "  ", "R2"],
+        "fares/fares_160116.csv": ["Swipes", "", f" Sen/Dis ,Station, ff ,Remote,{rest.lower()}", "3,WALL ST,4,R1,8"],
+    })
+    found = [tuple(r)[1:8] for r in published.load_fare_files(spark, root).orderBy("path", "line_number").collect()]
+    assert found == [
+        (4, date(2015, 12, 26), "R1", "CANAL ST", 12, None, 7),
+        (6, date(2015, 12, 26), "R2", None, None, None, None),
+        (4, date(2016, 1, 2), "R1", "WALL ST", 4, 3, 8),
+    ]
+
+
+def test_weekly_ridership_of_files_names_the_stop(spark, tmp_path):
+    line = "A1,R1,{},{},N,BMT,01/{:02}/2016,04:00:00,REGULAR,{},{}"
+    first = [line.format("00", "CANAL ST", day, 10 * day, day) for day in (4, 5, 6, 11)]
+    second = [line.format("", "ZZYZX", day, 10 * day, day) for day in (4, 5)]
+    root = landed(spark, tmp_path, {"turnstile/turnstile_160109.txt": first + second})
+    spark.createDataFrame([("Canal St",), ("Wall St",)], "stop_name string").write.parquet(f"{root}/subway_stations.parquet")
+    found = sorted(tuple(r) for r in published.weekly_ridership_from_files(spark, root).collect())
+    # The step of five days lies outside the year's fences.
+    assert found == [("CANAL ST", date(2016, 1, 10), "Canal St", 20, 2), ("ZZYZX", date(2016, 1, 10), None, 10, 1)]
+
+
 def test_expected_files_of_two_years():
     feeds = [feed for feed, _ in published.expected_files((2016, 2017))]
     assert {f: feeds.count(f) for f in feeds} == {"trips": 48, "speeds": 24, "turnstile": 105, "fares": 105}
