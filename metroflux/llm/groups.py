@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Members that one task compares at once. Larger groups are cut into blocks, and each two blocks meet in a task.
@@ -14,19 +14,28 @@ BLOCK_ROWS = 20_000
 
 
 def shared_keys(postings: DataFrame, key: str, node: str) -> DataFrame:
-    """Rows whose ``key`` occurs with two or more different ``node`` values, each (key, node) once.
+    """The rows whose ``key`` occurs with two or more different nodes, one of each (key, node). Both are longs, never null.
 
-    Needs one shuffle; the windows look one row back and ahead only, so a hot key
-    takes no memory.
+    Most keys occur once, so rows are sorted by key and compared with their neighbours,
+    a batch at a time. Only the last row waits for the next batch: a hot key takes no memory.
     """
-    order = Window.partitionBy(key).orderBy(node)
-    once = (
-        postings.withColumn("_before", F.lag(node).over(order))
-        .where(F.col("_before").isNull() | (F.col("_before") != F.col(node)))
-        .drop("_before")
-    )
-    alone = F.lag(node).over(order).isNull() & F.lead(node).over(order).isNull()
-    return once.withColumn("_alone", alone).where(~F.col("_alone")).drop("_alone")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_shared = [], False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*held, batch])
+            keys, nodes = table[key].to_numpy(), table[node].to_numpy()
+            at = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])))
+            same = keys[at[1:]] == keys[at[:-1]]
+            shared = np.append(held_shared, same) | np.append(same, False)
+            yield from table.take(at[:-1][shared[:-1]]).to_batches()
+            held, held_shared = table.slice(at[-1], 1).to_batches(), shared[-1]
+        if held_shared:
+            yield from held
+
+    return postings.repartition(key).sortWithinPartitions(key, node).mapInArrow(run, postings.schema)
 
 
 def in_blocks(members: DataFrame, key: str, node: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
