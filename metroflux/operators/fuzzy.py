@@ -78,7 +78,8 @@ def best_matches(
         rname,
         F.greatest("ratio", "partial", "token_sort").alias("score"),
         "ratio",
-    ).filter(F.col("score") >= threshold)
+    )
     order = F.struct(-F.col("score"), -F.col("ratio"), F.col(rname))
     best = scored.groupBy(lname).agg(F.min_by(F.struct(rname, "score", "ratio"), order).alias("b"))
-    return best.select(lname, F.col("b")[rname].alias(rname), F.col("b.score").alias("score"), F.col("b.ratio").alias("ratio"))
+    # Filtered last: a filter of the scores would move before the repartitioning, and the scoring with it.
+    return best.where(F.col("b.score") >= threshold).select(lname, F.col("b")[rname].alias(rname), F.col("b.score").alias("score"), F.col("b.ratio").alias("ratio"))
