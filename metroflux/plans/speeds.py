@@ -90,16 +90,9 @@ def monthly_median_speed(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_speed_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and median of speed per link and month (fixed memory)."""
-    r = timed_readings(spark, root).filter(F.col("speed").isNotNull())
-    s = resample_apply(
-        r,
-        "reading_at",
-        "month",
-        ["link_id"],
-        {"speed": lambda c: F.percentile_approx(c, [0.25, 0.5, 0.75], fence_ops.APPROX_ACCURACY)},
-    )
-    n = resample_apply(r.withColumn("n", F.lit(1)), "reading_at", "month", ["link_id"], {"n": F.count})
-    return s.join(n, ["link_id", "bucket"]).select(
+    r = timed_readings(spark, root).filter(F.col("speed").isNotNull()).withColumn("n", F.lit(1))
+    quartiles = lambda c: F.percentile_approx(c, [0.25, 0.5, 0.75], fence_ops.APPROX_ACCURACY)
+    return resample_apply(r, "reading_at", "month", ["link_id"], {"speed": quartiles, "n": F.count}).select(
         "link_id",
         "bucket",
         F.col("n").cast("long"),
