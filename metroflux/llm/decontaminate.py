@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metroflux.llm.row_keys import with_row_key
 from metroflux.llm.text import map_texts
 
 #: Letters a-z, digits and everything outside ASCII belong to words; A-Z count as a-z; the rest separates.
@@ -106,7 +107,7 @@ def benchmark_hits(
     item_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """Return ``id, n_words, hits, items`` for every document.
+    """Return ``id, n_words, hits, items`` for every row of ``docs``.
 
     ``hits`` are the positions of its words that lie inside ``span`` or more
     consecutive words of a benchmark item (inside the whole item, if that is shorter);
@@ -114,16 +115,15 @@ def benchmark_hits(
     broadcast, in blocks of about ``block_bytes``; the documents stay where they are.
 
     Null texts have no words. Items without words never match; items without an id
-    are reported as an empty id. Repeated rows give repeated results while the
-    benchmark fits one block; beyond that, rows that share an id are merged. An empty
-    benchmark hits nothing.
+    are reported as an empty id. Rows without an id or with equal ids each have their
+    own result. An empty benchmark hits nothing.
     """
     sc = docs.sparkSession.sparkContext
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
 
-    def one_pass(block: int) -> DataFrame:
+    def one_pass(docs: DataFrame, id_col: str, text_col: str, block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = sc.broadcast(BenchmarkIndex(sorted((r.item, (r.text or "").encode()) for r in rows), span, gram))
 
@@ -135,13 +135,15 @@ def benchmark_hits(
 
         return map_texts(docs, id_col, text_col, "id long, n_words long, hits array<int>, items array<string>", look)
 
-    found = one_pass(0)
     if blocks == 1:
-        return found
+        return one_pass(docs, id_col, text_col, 0)
+    rows = with_row_key(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "row")
+    found = one_pass(rows, "row", "text", 0)
     for block in range(1, blocks):
-        found = found.union(one_pass(block))
+        found = found.union(one_pass(rows, "row", "text", block))
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy("id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("items"))
+    found = found.groupBy(F.col("id").alias("row")).agg(F.max("n_words").alias("n_words"), merged("hits"), merged("items"))
+    return rows.select("row", F.col("id").cast("long").alias("id")).join(found, "row").drop("row")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

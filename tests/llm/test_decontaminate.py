@@ -47,6 +47,15 @@ def test_matches_every_window_compared(spark, block_bytes):
     assert got[len(ODD_TEXTS)][1] and not got[len(ODD_TEXTS) + 1][1]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 25, 100])
+def test_rows_without_an_id_or_with_equal_ids_stay_apart(spark, block_bytes):
+    items = [(n, prose(100 + n, 35)) for n in range(6)]
+    texts = [items[0][1], prose(1, 20), items[1][1], prose(2, 30), prose(2, 30)]
+    rows = spark.createDataFrame(list(zip([None, None, 7, 7, 7], texts)), "doc_id long, text string")
+    found = benchmark_hits(rows, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes).collect()
+    assert sorted((r.id or 0, r.n_words, list(r["items"])) for r in found) == [(0, 20, []), (0, 35, ["0"]), (7, 30, []), (7, 30, []), (7, 35, ["1"])]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.hits for r in benchmark_hits(documents(spark, ["a b"]), none).collect()] == [[], []]
