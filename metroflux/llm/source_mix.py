@@ -46,6 +46,7 @@ def mix_sources(
     seed: int = 17,
     id_col: str = "doc_id",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """Return ``id, size, source_size, target, taken, virtual_finish`` for every document, in the order of the mix.
 
@@ -57,14 +58,17 @@ def mix_sources(
     ``taken`` counts repeats; ``virtual_finish`` is that of the first turn.
 
     Null sources are one source, the last. Documents without an id or with equal ids
-    queue one after the other. Documents of size 0 take nothing.
+    queue one after the other. Documents of size 0 take nothing. ``row_col``, a column
+    that tells such documents apart, is returned too and settles their order.
     """
+    row = [row_col] if row_col else []
     queued = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("queue"),
         size.cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col)).alias("turn"),
+        *row,
     ).withColumn("part", F.pmod("turn", F.lit(QUEUE_PARTS)).cast("int"))
     parts = queued.groupBy("queue", "source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,13 +76,14 @@ def mix_sources(
     targets = source_targets(sizes, weights, budget_share, max_repeats)
     targets = targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"), "source_size", "target")
     starts = parts.select("queue", "part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("start")).join(targets, "queue")
-    turns = Window.partitionBy("queue", "part").orderBy("turn", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    turns = Window.partitionBy("queue", "part").orderBy("turn", "id", "size", *row).rowsBetween(Window.unboundedPreceding, 0)
     ends = queued.join(starts, ["queue", "part"]).withColumn("end", F.col("start") + F.sum("size").over(turns))
     until = F.round("target").cast("long")
     served = lambda end: F.greatest(F.lit(0), F.least(F.col("size"), until - end + F.col("size")))
     repeats = range(int(-(-max_repeats // 1)))
     return ends.select(
         "id",
+        *row,
         "size",
         "source_size",
         "target",
