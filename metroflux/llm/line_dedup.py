@@ -23,10 +23,10 @@ BANDS, ROWS = 10, 4
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def normal_lines(text: bytes, min_words: int) -> list[tuple[int, bytes]]:
-    """Number and text of each line with enough words: A-Z in lower case, one blank between words."""
+def normal_lines(text: bytes) -> list[tuple[int, bytes]]:
+    """Number and text of each line that isn't blank: A-Z in lower case, one blank between words."""
     found = ((n, words(line)) for n, line in enumerate(text.split(b"\n")))
-    return [(n, b" ".join(w)) for n, w in found if len(w) >= min_words]
+    return [(n, b" ".join(w)) for n, w in found if w]
 
 
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ def line_id(line: bytes) -> int:
     return xxhash.xxh64_intdigest(line) - (1 << 63)
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, text_col: str = "text", row_col: str = "row") -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, text_col: str = "text", row_col: str = "row") -> DataFrame:
     """Return ``row, n``: the number of every line that repeats one which is kept.
 
     Lines are nodes, once for all their copies. Those that share a MinHash band are
@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     def rows(ids, texts):
         held, size = [], 0
         for i, text in zip(ids, texts):
-            if found := normal_lines(text, min_words):
+            if found := normal_lines(text):
                 held.append((i, *zip(*found)))
                 size += len(text)
             if size > 100_000:  # small enough for the processor's cache
@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     texts = source.select(F.lit(0).alias("one"), F.array_join(wanted, "\n").alias("text"))
     texts = map_texts(
         texts, "one", "text", "node long, line string",
-        lambda _, parts: ((line_id(x), x.decode()) for t in parts for _, x in normal_lines(t, min_words)),
+        lambda _, parts: ((line_id(x), x.decode()) for t in parts for _, x in normal_lines(t)),
     )
 
     def compare(block):
@@ -134,6 +134,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
 
     edges = each_block(members.join(texts, "node"), "a long, b long", compare)
     similar = connected_components(edges, "a", "b")
+    # The smallest node of a component belongs to it as well, also if its line has no copy.
+    similar = similar.union(similar.select(F.col("component").alias("node"), "component").distinct())
     first = lines.groupBy("node").agg(F.min(F.struct("row", "n")).alias("first"), F.count("*").alias("copies"))
     first = first.join(similar, "node", "left").where("copies > 1 or component is not null")
     first = first.withColumn("component", F.coalesce("component", "node"))
@@ -142,20 +144,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     return lines.join(kept, "node").where(F.struct("row", "n") != F.col("kept")).select("row", "n").distinct()
 
 
-def dedup_lines(
-    docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
-) -> tuple[DataFrame, str]:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
     """Return the documents without repeated lines, and the name of an added column with the number of lines removed.
 
-    Lines with fewer than ``min_words`` words are ordinary language and stay, and so
-    do all other columns. Lines within one document count like those of different
-    ones. Null texts stay null, and a document may end up empty. Repeated rows are one
-    document: they get equal results. An empty table stays empty.
+    Lines of any length are compared, in scripts without blanks too; a line with few
+    shingles repeats only equal ones, as any other differs in too large a share. Blank
+    lines stay, and so do all other columns. Lines within one document count like those
+    of different ones. Null texts stay null, and a document may end up empty. Repeated
+    rows are one document: they get equal results. An empty table stays empty.
     """
     checkpoint_root(docs.sparkSession)
     row, removed = "_row", "_removed"
     keyed = docs.withColumn(row, F.xxhash64(F.col(id_col), F.col(text_col)))
-    drops = repeated_lines(keyed, similarity, min_words, text_col, row)
+    drops = repeated_lines(keyed, similarity, text_col, row)
     drops = drops.groupBy(F.col("row").alias(row)).agg(F.collect_list("n").alias("_ns")).checkpoint()
     probed = probe(keyed, row, bloom_filter(drops, row))
     rest = F.filter(F.split(text_col, "\n"), lambda x, n: ~F.array_contains("_ns", n))

@@ -33,14 +33,23 @@ def test_one_line_of_each_group_stays(spark):
     rows = {r.doc_id: r for r in found.collect()}
     assert found.count() == docs.count()
 
-    before = [x for t in texts for _, x in normal_lines((t or "").encode(), 5)]
-    after = [x for r in rows.values() for _, x in normal_lines((r.text or "").encode(), 5)]
+    before = [x for t in texts for _, x in normal_lines((t or "").encode())]
+    after = [x for r in rows.values() for _, x in normal_lines((r.text or "").encode())]
     assert len(after) == len(plain_groups(set(before)))
     assert all(len(group & set(after)) == 1 for group in plain_groups(set(before)))
     for i, text in enumerate(texts):
         lines = (text or "").split("\n")
         assert len(lines) - rows[i][removed] == (len((rows[i].text or "").split("\n")) if rows[i].text or not rows[i][removed] else 0)
-        assert [x for x in lines if len(x.split()) < 5] == [x for x in (rows[i].text or "").split("\n") if len(x.split()) < 5] or not rows[i].text
+        assert [x for x in lines if not x.split()] == [x for x in (rows[i].text or "").split("\n") if not x.split()] or not rows[i].text
+
+
+def test_short_lines_and_lines_without_blanks_are_compared(spark):
+    """Made-up texts: a short line in three documents, and a long Japanese one with an edited copy."""
+    long = "東京の地下鉄は毎日とても多くの人を運んでいますので駅はいつも混んでいます"
+    texts = [f"Read more\n{prose(1, 11, 3000)}", f"read  MORE\n{long}", f"{long}。\nRead less\nread more"]
+    found, _ = dedup_lines(documents(spark, texts).dropDuplicates(["doc_id"]))
+    kept = [x for r in found.collect() for _, x in normal_lines(r.text.encode())]
+    assert len(kept) == 4 and kept.count(b"read more") == kept.count(b"read less") == 1
 
 
 def test_empty_table(spark):
