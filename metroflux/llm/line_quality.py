@@ -56,7 +56,6 @@ def judge_documents(
     min_words: int = 10,
     max_repeated_percent: int = 20,
     min_line_docs: int = 10,
-    max_line_share: float = 0.02,
     min_left: float = 0.3,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -66,8 +65,8 @@ def judge_documents(
 
     A document fails at once with fewer than ``min_words`` words or too many words in
     repeated windows. Otherwise its lines decide: a line (in lower case, without outer
-    blanks) that more than ``min_line_docs`` different documents of a host and more
-    than ``max_line_share`` of them hold is page furniture. A document that keeps less
+    blanks) that more than ``min_line_docs`` different documents of a host hold is page
+    furniture, however large the host is. A document that keeps less
     than ``min_left`` of its characters without such lines is rejected. Exact copies of a
     document count once, so copying a page does not turn its text into furniture.
 
@@ -99,8 +98,7 @@ def judge_documents(
     of_doc = of_doc.select("host", "copy", "row", "x.line", "x.chars").checkpoint()
     different = of_doc.select("host", "line", "copy").distinct()
     common = different.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > min_line_docs)
-    hosts = different.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
-    common = common.join(hosts, "host").where(F.col("docs") > F.col("host_docs") * max_line_share).select("host", "line", F.lit(True).alias("common"))
+    common = common.select("host", "line", F.lit(True).alias("common"))
     left = of_doc.join(common, ["host", "line"], "left").groupBy("row").agg(
         (F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars"))) / F.sum("chars")).alias("share_left")
     )

@@ -44,3 +44,12 @@ def test_page_furniture_depletes_documents(spark):
     copied = [prose(9, 100, 3000)] * 30
     rows = {r.id: r.kept for r in judge_documents(documents(spark, [*whole, *empty, *copied], ("web",))).collect()}
     assert [rows[i] for i in range(72)] == [True] * 30 + [False] * 12 + [True] * 30
+
+
+def test_furniture_of_a_large_host(spark):
+    """Made-up pages: twelve hold little but a shared notice, among 700 others of their host."""
+    notice = prose(1, 60).replace("\n", " ")
+    empty = [notice + "\nonly " + " ".join(map(str, range(s, s + 8))) for s in range(12)]
+    others = [prose(s, 20, 3000).replace("\n", " ") for s in range(10, 710)]
+    rows = {r.id: r.kept for r in judge_documents(documents(spark, [*empty, *others], ("web",))).collect()}
+    assert not any(rows[i] for i in range(12)) and all(rows[i] for i in range(12, 712))
