@@ -95,7 +95,7 @@ def resample_median(
     keys = list(keys)
     prepared = _prepare(df, ts, freq, keys, None)
     present = prepared.select(*keys, "bucket").distinct()
-    med = quartiles(prepared, cols, [*keys, "bucket"], exact=True, probabilities=(0.5,))
+    med = quartiles(prepared, cols, [*keys, "bucket"], probabilities=(0.5,), short=True)
     wide = med.groupBy(*keys, "bucket").agg(
         *[F.max(F.when(F.col("measure") == c, F.col("q")[0])).alias(c) for c in cols]
     )
