@@ -63,17 +63,22 @@ def counter_delta(
     partition_by: Sequence[str],
     order_by: Sequence[str],
     segment_freq: str = "day",
+    previous: dict[str, str] | None = None,
 ) -> DataFrame:
     """Reading minus the previous reading of the same partition, in order.
 
     ``cols`` maps a counter column to its delta column. Rows without a previous
     reading or with a NULL delta are dropped; the counters themselves stay.
-    Negative deltas (resets, counting down) and jumps are kept.
+    Negative deltas (resets, counting down) and jumps are kept. ``previous`` maps
+    columns to the names under which the previous reading's value is kept.
     """
-    counters = list(cols)
+    previous = previous or {}
+    counters = list({**cols, **previous})
     lagged = segmented_lag(df, counters, partition_by, order_by, time_bucket(order_by[0], segment_freq))
     out = lagged.filter(F.col("has_prev"))
     for counter, delta in cols.items():
         out = out.withColumn(delta, F.col(counter) - F.col("prev_" + counter))
+    for column, name in previous.items():
+        out = out.withColumn(name, F.col("prev_" + column))
     out = out.drop("has_prev", *["prev_" + c for c in counters])
     return out.dropna(subset=list(cols.values()))

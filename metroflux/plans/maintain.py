@@ -12,17 +12,17 @@ A merge may be stopped at any point and run again, and a batch may be merged twi
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflux.functions.buckets import hour_label
 from metroflux.functions.parse import file_date, file_month_compact
-from metroflux.plans import ridership, speeds
+from metroflux.plans import counter_store, ridership, speeds
 from metroflux.session import stage_path
 from metroflux.sources import sinks
-from metroflux.sources.feeds import DEVICE, link_readings, turnstile_readings
+from metroflux.sources.feeds import link_readings, turnstile_readings
+from metroflux.sources.sinks import overwrite_partitions
 from metroflux.sources.tables import read_table
 
 
@@ -39,16 +39,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: Iterable[str]) -> None:
-    """Replace only the partitions present in ``df``; others are left as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
 def add_to_store(new_rows: DataFrame, store: str, partition: str) -> list:
     """Append ``new_rows`` to the partitioned row store; return the partition values touched."""
     new_rows.write.mode("append").partitionBy(partition).parquet(store)
@@ -61,33 +51,19 @@ def add_to_store(new_rows: DataFrame, store: str, partition: str) -> list:
 def merge_ridership_batch(spark: SparkSession, batch_raw: DataFrame, store: str, table: str) -> None:
     """Merge one batch of landed turnstile rows and refresh the weekly station table.
 
-    A reading changes its own year's fences and, across a New Year, the next
-    year's first delta; a week labelled early in a year holds the last days of
-    the year before. So deltas and fences are recomputed from the year before
-    the earliest touched year on, and every bucket year from the earliest
-    touched year on is rewritten. Each device's last reading before that
-    window is taken with one aggregate over the older partitions, so older
-    history is never run through the delta window again.
+    The store brings the deltas and value counts of the changed months up to date
+    (``counter_store``). A changed month moves its year's fences, so the weeks of that
+    year are summed anew from the stored deltas; no reading is differenced again. A
+    week labelled early in a year also holds the last days of the year before.
     """
-    typed = turnstile_readings(batch_raw)
-    rows = typed.withColumn("year", F.coalesce(F.year("reading_at"), F.year("file_date")))
-    touched = add_to_store(rows, store, "year")
-    if not touched:
+    changed = counter_store.add_readings(turnstile_readings(batch_raw), store)
+    if not changed:
         return
-    start = min(touched) - 1
-    stored = sinks.read_back(spark, store, rows.schema)
-    recent = stored.filter(F.col("year") >= start).dropDuplicates(["source_file", "line_number"])
-    order = F.struct(*[F.col(c) for c in ridership.READING_ORDER])
-    seeds = (
-        stored.filter((F.col("year") < start) & F.col("reading_at").isNotNull())
-        .groupBy(*DEVICE)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in rows.columns]), order).alias("r"))
-        .select("r.*")
-    )
-    deltas = ridership.deltas_of(recent.unionByName(seeds).drop("year")).withColumn("year", F.year("reading_at"))
-    weekly = ridership.series_of(ridership.cleaned_of(deltas.filter(F.col("year") >= start)))
-    refreshed = weekly.withColumn("year", F.year("bucket")).filter(F.col("year") >= min(touched))
-    overwrite_partitions(refreshed, table, ["year"])
+    years = {int(m[:4]) + n for m in changed for n in (0, 1)}
+    months = {f"{y}-{m:02}" for y in years for m in range(1, 13)} | {f"{y - 1}-12" for y in years}
+    counts = counter_store.delta_counts(spark, store).filter(F.col("year").isin(sorted({int(m[:4]) for m in months})))
+    weekly = ridership.series_of(ridership.cleaned_of(counter_store.read_deltas(spark, store, months), counts=counts))
+    overwrite_partitions(weekly.withColumn("year", F.year("bucket")).filter(F.col("year").isin(sorted(years))), table, ["year"])
 
 
 def merge_weekly_ridership(spark: SparkSession, root: str, out: str | None = None, batch_months: int = 3) -> DataFrame:
@@ -97,15 +73,16 @@ def merge_weekly_ridership(spark: SparkSession, root: str, out: str | None = Non
     merged one batch after another, as they would arrive.
     """
     base = out or stage_path(spark, "weekly_ridership_merge")
-    store, table = os.path.join(base, "readings"), os.path.join(base, "weekly")
+    store, table = os.path.join(base, "counters"), os.path.join(base, "weekly")
     raw = read_table(spark, root, "turnstile_readings")
+    sinks.ensure_table(spark, table, WEEKLY_SCHEMA, ["year"])
     files = raw.select("source_file", file_date("source_file").alias("landed"))
     for names in file_batches(files, batch_months):
         merge_ridership_batch(spark, raw.filter(F.col("source_file").isin(names)), store, table)
     return sinks.read_back(spark, table, WEEKLY_SCHEMA).select("station", "bucket", "delent", "delex")
 
 
-WEEKLY_SCHEMA = ("station string, bucket date, delent long, delex long, year int")
+WEEKLY_SCHEMA = "station string, bucket date, delent long, delex long, year int"
 
 
 def file_batches(files: DataFrame, batch_months: int) -> list[list[str]]:

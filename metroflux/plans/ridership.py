@@ -25,14 +25,12 @@ from metroflux.operators import fences as fence_ops
 from metroflux.operators.relational import filter_date_range, value_range
 from metroflux.operators.resample import densify, resample_sum
 from metroflux.operators.window import counter_delta
+from metroflux.plans.counter_store import MEASURES, READING_ORDER
 from metroflux.session import stage_path
 from metroflux.sources import sinks
 from metroflux.sources.feeds import DEVICE, turnstile_readings
 from metroflux.sources.tables import read_table
 
-READING_ORDER = ["reading_at", "source_file", "line_number"]
-MEASURES = ["delent", "delex"]
-
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "turnstile_readings")
@@ -52,13 +50,18 @@ def deltas(spark: SparkSession, root: str) -> DataFrame:
     return deltas_of(readings(spark, root)).withColumn("year", F.year("reading_at"))
 
 
-def cleaned_of(delta_df: DataFrame, k: float = 1.5) -> DataFrame:
-    """Drop rows outside the inclusive yearly fences on either delta."""
-    return fence_ops.filter_tukey(delta_df, MEASURES, ["year"], k=k)
+def stored_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """The deltas, stored: fences read them more than once, and their window should run once."""
+    return sinks.store(deltas(spark, root), stage_path(spark, "counter_deltas"))
+
+
+def cleaned_of(delta_df: DataFrame, k: float = 1.5, counts: DataFrame | None = None) -> DataFrame:
+    """Drop rows outside the inclusive yearly fences on either delta; ``counts`` are stored counts of the deltas' values."""
+    return fence_ops.filter_tukey(delta_df, MEASURES, ["year"], k=k, counts=counts)
 
 
 def cleaned(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
-    return cleaned_of(deltas(spark, root), k)
+    return cleaned_of(stored_deltas(spark, root), k)
 
 
 def series_of(clean_df: DataFrame, freq: str = "week", weekday_filter: int | None = None) -> DataFrame:
@@ -103,7 +106,7 @@ def counter_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def delta_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact yearly quartiles and IQR of each delta."""
-    t = fence_ops.iqr_table(deltas(spark, root), MEASURES, ["year"], exact=True)
+    t = fence_ops.iqr_table(stored_deltas(spark, root), MEASURES, ["year"])
     return t.select(F.col("year").cast("int"), "measure", "n", "q1", "q3", "iqr")
 
 
@@ -192,7 +195,7 @@ def counter_anomaly_report(spark: SparkSession, root: str, quarantine: str | Non
     The fenced rows are stored as a quarantine table.
     """
     raw_readings = readings(spark, root)
-    flagged = fence_ops.tukey_flags(deltas_of(raw_readings).withColumn("year", F.year("reading_at")), MEASURES, ["year"])
+    flagged = fence_ops.tukey_flags(stored_deltas(spark, root), MEASURES, ["year"])
     path = quarantine or stage_path(spark, "counter_quarantine")
     sinks.write_parquet(
         flagged.filter("fenced").select(*DEVICE, "station", "reading_at", "source_file", "line_number", *MEASURES, "year"),

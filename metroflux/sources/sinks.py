@@ -28,6 +28,25 @@ def write_parquet(
     writer.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace only the partitions present in ``df``; others are left as they are.
+
+    Rows of a partition are brought together first, in parts of bounded size, so that it gets few files.
+    """
+    (
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(path)
+    )
+
+
+def ensure_table(spark: SparkSession, path: str, schema: str, by: Sequence[str]) -> None:
+    """Make a partitioned table that can be read before it has rows; one that is there stays as it is."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*by).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Store a stage as CSV with a header line, one folder level per partition column."""
     writer = df.write.mode(mode).option("header", True)

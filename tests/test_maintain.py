@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,7 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from metroflux.plans import maintain, ridership
+from metroflux.operators.fences import value_counts
+from metroflux.plans import counter_store, maintain, ridership
+from metroflux.sources.feeds import turnstile_readings
 from metroflux.sources.tables import read_table
 from metroflux.streaming import ingest
 from tests.compare import assert_matches, rows_of
@@ -59,6 +62,49 @@ def test_merge_stopped_while_it_replaces_a_partition(spark, sf_root, monkeypatch
     assert rows_of(merged) == rows_of(ridership.weekly_series(spark, sf_root))
 
 
+def test_files_and_readings_without_a_date(spark, sf_root):
+    """Made-up file name without a date, and readings whose time can't be read."""
+    base = _fresh()
+    store, table = os.path.join(base, "counters"), os.path.join(base, "weekly")
+    raw = read_table(spark, sf_root, "turnstile_readings")
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    undated = raw.withColumn("source_file", F.when(F.col("source_file") == files[3], "resent.txt").otherwise(F.col("source_file")))
+    undated = undated.withColumn("time_text", F.when(F.col("line_number") % 50 == 7, "?").otherwise(F.col("time_text")))
+    undated.write.parquet(f"{base}/turnstile_readings.parquet")
+    maintain.merge_ridership_batch(spark, undated.filter("time_text = '?'"), store, table)
+    assert not os.path.exists(table)
+    assert rows_of(maintain.merge_weekly_ridership(spark, base)) == rows_of(ridership.weekly_series(spark, base))
+
+
+def test_fences_come_from_stored_counts(spark, sf_root):
+    """Value counts equal those of all deltas after every batch, and only changed months are written."""
+    base = _fresh()
+    raw = read_table(spark, sf_root, "turnstile_readings")
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    seen = []
+    for names in (files[10:30], files[40:44], files[:10], files[44:46]):
+        seen += names
+        months = counter_store.add_readings(turnstile_readings(raw.filter(F.col("source_file").isin(names))), base)
+        assert len(months) <= len(names) // 4 + 3
+        so_far = turnstile_readings(raw.filter(F.col("source_file").isin(seen)))
+        deltas = ridership.deltas_of(so_far.dropDuplicates(["source_file", "line_number"])).withColumn("year", F.year("reading_at"))
+        counts = counter_store.delta_counts(spark, base).groupBy("year", "measure", "value").agg(F.sum("cnt").alias("cnt"))
+        assert rows_of(counts) == rows_of(value_counts(deltas, ["delent", "delex"], ["year"]))
+
+
+def test_a_month_can_lose_its_last_delta(spark):
+    """Made-up readings: one without counters comes late, between two others."""
+    base = _fresh()
+    at = lambda month, day: dt.datetime(2016, month, day)
+    row = lambda when, n, count: ("a", "b", "c", "X", when, count, count, "f.txt", n)
+    schema = "ca string, unit string, scp string, station string, reading_at timestamp_ntz, entries long, exits long, source_file string, line_number long"
+    add = lambda rows: counter_store.add_readings(spark.createDataFrame(rows, schema), base)
+    assert add([row(at(1, 5), 1, 10), row(at(3, 5), 2, 30)]) == {"2016-01", "2016-03"}
+    assert [r.delent for r in counter_store.read_deltas(spark, base).collect()] == [20]
+    assert add([row(at(2, 5), 3, None)]) == {"2016-02", "2016-03"}
+    assert counter_store.read_deltas(spark, base).count() == 0 == counter_store.delta_counts(spark, base).count()
+
+
 def test_link_merge_counts_a_reading_once(spark, sf_root):
     base = _fresh()
     store, table = os.path.join(base, "readings"), os.path.join(base, "hourly")
