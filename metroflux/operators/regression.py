@@ -4,12 +4,14 @@
 rows where both values are present. All sums are partial aggregates, so a
 group of any size is fitted in one pass without collecting its rows.
 
-``fit_linear`` fits several covariates at once. Its groups are series of calendar
-buckets, so a group is as long as the calendar and fits in one task.
+``fit_linear`` fits several covariates at once, and ``trend_bands`` gives trend lines an
+uncertainty band. Their groups are series of calendar buckets, so a group is as long
+as the calendar and fits in one task.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -90,3 +92,56 @@ def fit_linear(df: DataFrame, xs: Sequence[str], y: str, by: Sequence[str]) -> D
         return terms.assign(**dict(zip(by, key)))[[*by, *terms.columns]]
 
     return values.groupBy(*by).applyInPandas(fit, f"{keys}, term string, n long, coefficient double, std_error double, r2 double")
+
+
+def refitted_heights(x: np.ndarray, y: np.ndarray, at: np.ndarray, draws: int, rng: np.random.Generator) -> np.ndarray:
+    """Heights at ``at`` of lines refitted to as many points drawn with replacement, one row for each draw.
+
+    A draw is a set of weights, so all draws are fitted together from weighted sums. Draws without spread in ``x`` are left out.
+    """
+    n = len(x)
+    times = rng.multinomial(n, np.full(n, 1 / n), size=draws)
+    drawn = times > 0
+    times = times[np.where(drawn, x, -np.inf).max(axis=1) > np.where(drawn, x, np.inf).min(axis=1)]
+    from_x, from_y = x - x.mean(), y - y.mean()
+    mean_x, mean_y = times @ from_x / n, times @ from_y / n
+    slope = (times @ (from_x * from_y) / n - mean_x * mean_y) / (times @ from_x**2 / n - mean_x**2)
+    return y.mean() + mean_y[:, None] + slope[:, None] * (at - x.mean() - mean_x[:, None])
+
+
+def trend_bands(
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str],
+    level: float = 0.95,
+    points: int = 100,
+    draws: int = 1000,
+    min_points: int = 20,
+    seed: int = 17,
+) -> DataFrame:
+    """``by..., step, x, fit, lower, upper``: each group's trend line with its bootstrap band, at ``points`` places.
+
+    The places are evenly spaced from the smallest to the largest ``x``. The band holds the middle ``level`` of the
+    heights of ``draws`` refits. Groups with fewer than ``min_points`` complete rows, or without spread in ``x``, have
+    no rows. Draws depend on ``seed`` and the group only, so the order of rows doesn't matter.
+    """
+    by = list(by)
+    values = df.select(*by, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).dropna(subset=["__x", "__y"])
+    keys = ", ".join(f"{c} {t}" for c, t in values.select(*by).dtypes)
+    columns = [*by, "step", "x", "fit", "lower", "upper"]
+
+    def band(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["__x", "__y"])
+        xs, ys = rows["__x"].to_numpy(), rows["__y"].to_numpy()
+        if len(xs) < min_points or xs[0] == xs[-1]:
+            return pd.DataFrame(columns=columns, dtype=object)
+        at = np.linspace(xs[0], xs[-1], points)
+        rng = np.random.default_rng([seed, zlib.crc32(repr(key).encode())])
+        tail = (1 - level) / 2
+        lower, upper = np.quantile(refitted_heights(xs, ys, at, draws, rng), [tail, 1 - tail], axis=0)
+        slope = np.sum((xs - xs.mean()) * (ys - ys.mean())) / np.sum((xs - xs.mean()) ** 2)
+        line = {"step": np.arange(points), "x": at, "fit": ys.mean() + slope * (at - xs.mean()), "lower": lower, "upper": upper}
+        return pd.DataFrame(line).assign(**dict(zip(by, key)))[columns]
+
+    return values.groupBy(*by).applyInPandas(band, f"{keys}, step int, x double, fit double, lower double, upper double")

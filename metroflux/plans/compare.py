@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from metroflux.functions.buckets import label_spine
 from metroflux.functions.parse import parse_iso_timestamp
 from metroflux.operators.fences import filter_tukey_strict
-from metroflux.operators.regression import fit_trend
+from metroflux.operators.regression import fit_trend, trend_bands
 from metroflux.operators.relational import filter_date_range, weight_by_distance
 from metroflux.operators.resample import densify, resample_mean, resample_sum
 from metroflux.plans import dropoffs, fares, geography, reference, ridership, speeds, stations
@@ -199,11 +199,22 @@ def aligned_covariates(spark: SparkSession, root: str) -> DataFrame:
     return trip.unionByName(traffic).unionByName(price).unionByName(weather)
 
 
+FIT_GROUP = ["station", "covariate", "fleet", "measure"]
+
+
+def fitted_points(spark: SparkSession, root: str) -> DataFrame:
+    """``station, covariate, fleet, measure, x, y``: a row for each week, covariate and measure of ridership."""
+    return aligned_covariates(spark, root).unpivot(["station", "covariate", "fleet", "x"], MEASURES, "measure", "y")
+
+
 def station_covariate_fits(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of each covariate against exits and entries, per station (and fleet for trips)."""
-    aligned = aligned_covariates(spark, root)
-    long = aligned.unpivot(["station", "covariate", "fleet", "x"], MEASURES, "measure", "y")
-    return fit_trend(long, "x", "y", ["station", "covariate", "fleet", "measure"])
+    return fit_trend(fitted_points(spark, root), "x", "y", FIT_GROUP)
+
+
+def trend_uncertainty_bands(spark: SparkSession, root: str, seed: int = 17) -> DataFrame:
+    """The lines of ``station_covariate_fits`` over 20 weeks or more, each with the band that holds 95 % of its refits."""
+    return trend_bands(fitted_points(spark, root), "x", "y", FIT_GROUP, seed=seed)
 
 
 def citywide_weekly_series(spark: SparkSession, root: str, period=("2016-01-03", "2017-12-31")) -> DataFrame:

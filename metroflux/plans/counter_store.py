@@ -36,18 +36,6 @@ def month_of(ts: str):
     return F.date_format(ts, "yyyy-MM")
 
 
-def replace_months(df: DataFrame, path: str, months: Iterable[str]) -> None:
-    """Replace the given months of a stored table. Each gets an empty row, so that a month left without rows is replaced too."""
-    empty = df.sparkSession.createDataFrame([(m,) for m in months], "month string")
-    sinks.overwrite_partitions(df.unionByName(empty, allowMissingColumns=True), path, ["month"])
-
-
-def read_months(spark: SparkSession, path: str, schema: str, key: str, months: Iterable[str] | None = None) -> DataFrame:
-    """Rows of a table that ``replace_months`` keeps; only the folders of ``months`` are read. ``key`` is never null in a real row."""
-    rows = sinks.read_back(spark, path, schema).filter(F.col(key).isNotNull())
-    return rows if months is None else rows.filter(F.col("month").isin(sorted(months)))
-
-
 def add_readings(rows: DataFrame, base: str) -> set[str]:
     """Add typed readings to the store under ``base`` and return the months whose deltas they may change.
 
@@ -79,16 +67,18 @@ def add_readings(rows: DataFrame, base: str) -> set[str]:
     before = latest.select("month", F.lag(whole).over(months).alias("r")).filter(in_changed & F.col("r").isNotNull())
     wanted = readings.filter(in_changed).unionByName(before.select("r.*")).dropDuplicates(["source_file", "line_number"])
     deltas = counter_delta(wanted, {"entries": "delent", "exits": "delex"}, DEVICE, READING_ORDER, previous={"reading_at": "previous_at"})
-    replace_months(deltas.filter(in_changed).withColumn("year", F.year("reading_at")).drop("entries", "exits"), f"{base}/deltas", changed)
-    stored = read_months(spark, f"{base}/deltas", DELTAS, "reading_at", changed)
-    replace_months(value_counts(stored, MEASURES, ["year", "month"]), f"{base}/counts", changed)
+    deltas = deltas.filter(in_changed).withColumn("year", F.year("reading_at")).drop("entries", "exits")
+    sinks.replace_partitions(deltas, f"{base}/deltas", "month", changed)
+    counts = value_counts(read_deltas(spark, base, changed), MEASURES, ["year", "month"])
+    sinks.replace_partitions(counts, f"{base}/counts", "month", changed)
     return changed
 
 
 def read_deltas(spark: SparkSession, base: str, months: Iterable[str] | None = None) -> DataFrame:
-    return read_months(spark, f"{base}/deltas", DELTAS, "reading_at", months)
+    """Stored deltas, of the given months or all."""
+    return sinks.read_partitions(spark, f"{base}/deltas", DELTAS, "month", months, never_null="reading_at")
 
 
 def delta_counts(spark: SparkSession, base: str) -> DataFrame:
     """``year, measure, value, cnt`` of all stored deltas; a value has a row for each month."""
-    return read_months(spark, f"{base}/counts", COUNTS, "measure").drop("month")
+    return sinks.read_partitions(spark, f"{base}/counts", COUNTS, "month", never_null="measure").drop("month")

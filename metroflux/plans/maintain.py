@@ -26,19 +26,6 @@ from metroflux.sources.sinks import overwrite_partitions
 from metroflux.sources.tables import read_table
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names a single file rather than a folder."""
-    fs, p = _hadoop_path(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
 def add_to_store(new_rows: DataFrame, store: str, partition: str) -> list:
     """Append ``new_rows`` to the partitioned row store; return the partition values touched."""
     new_rows.write.mode("append").partitionBy(partition).parquet(store)

@@ -7,13 +7,31 @@ stays a string) and the column order matches the table that was written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def write_parquet(
     df: DataFrame, path: str, by: Sequence[str] = (), codec: str = "snappy", mode: str = "overwrite"
 ) -> None:
@@ -42,6 +60,32 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, values: Iterable) -> None:
+    """Replace the partitions ``values`` of column ``by``, also those that ``df`` has no rows for.
+
+    Each gets an empty row, because Spark leaves a partition alone that nothing is written to. ``read_partitions`` drops these rows.
+    """
+    empty = df.sparkSession.createDataFrame([(v,) for v in values], StructType([df.schema[by]]))
+    overwrite_partitions(df.unionByName(empty, allowMissingColumns=True), path, [by])
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, by: str, values: Iterable | None = None, never_null: str | None = None
+) -> DataFrame:
+    """Read a partitioned table, or only the folders of ``values`` of column ``by``.
+
+    ``never_null`` names a column that every real row of a table kept by ``replace_partitions`` has.
+    """
+    rows = read_back(spark, path, schema)
+    rows = rows.filter(F.col(never_null).isNotNull()) if never_null else rows
+    return rows if values is None else rows.filter(F.col(by).isin(sorted(values)))
+
+
+def write_in_order(df: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Store rows in a total order: within each file, and from file to file by name."""
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: str, by: Sequence[str]) -> None:
     """Make a partitioned table that can be read before it has rows; one that is there stays as it is."""
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*by).parquet(path)

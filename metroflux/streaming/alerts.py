@@ -40,7 +40,7 @@ def watch_counters(spark: SparkSession, source: str, base: str, most: int = MOST
         changed = counter_store.add_readings(turnstile_readings(batch), f"{base}/counters")
         if changed:
             deltas = counter_store.read_deltas(batch.sparkSession, f"{base}/counters", changed)
-            counter_store.replace_months(alerts_of(deltas, most).select(*COLUMNS), f"{base}/alerts", changed)
+            sinks.replace_partitions(alerts_of(deltas, most).select(*COLUMNS), f"{base}/alerts", "month", changed)
 
     sinks.ensure_table(spark, f"{base}/alerts", ALERTS, ["month"])
     rows = landed(spark, source, TURNSTILE_SCHEMA)
@@ -48,7 +48,7 @@ def watch_counters(spark: SparkSession, source: str, base: str, most: int = MOST
 
 
 def read_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return counter_store.read_months(spark, f"{base}/alerts", ALERTS, "kind").drop("month")
+    return sinks.read_partitions(spark, f"{base}/alerts", ALERTS, "month", never_null="kind").drop("month")
 
 
 def stream_counter_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

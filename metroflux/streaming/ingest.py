@@ -40,7 +40,7 @@ def landed(spark: SparkSession, source: str, schema: str) -> DataFrame:
     A single landed file is streamed from its folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    if maintain.is_file(spark, source):
+    if sinks.is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
