@@ -187,11 +187,7 @@ def score_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def bigrams(text_chars: Column) -> Column:
-    """Distinct two-character substrings of a character array."""
-    n = F.size(text_chars)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.concat(F.get(text_chars, i - 1), F.get(text_chars, i)),
-    )
-    return F.when(n >= 2, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+def placed_bigrams(text_chars: Column) -> Column:
+    """The two characters at every place of a character array but the last; equal ones are repeated."""
+    pairs = F.zip_with(text_chars, F.slice(text_chars, 2, F.greatest(F.size(text_chars), F.lit(1))), lambda a, b: F.concat(a, b))
+    return F.filter(pairs, lambda g: g.isNotNull())

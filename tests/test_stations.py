@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metroflux.operators.fuzzy import best_matches
+from metroflux.operators.fuzzy import best_matches, candidate_pairs, name_profiles
 from metroflux.plans import stations
 
 
@@ -137,3 +138,20 @@ def test_low_thresholds_are_refused(spark, threshold):
     df = spark.createDataFrame([("a",)], "n string")
     with pytest.raises(ValueError):
         best_matches(df, "n", df.withColumnRenamed("n", "m"), "m", threshold)
+
+
+def test_common_bigrams_do_not_pair_names(spark):
+    """Made-up names that all end in the same words: few pairs are scored, and the best ones are those of an exhaustive search."""
+    r = random.Random(2)
+    word = lambda: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randrange(6, 12)))
+    stops = sorted({f"{word().title()} {word()} St Station" for _ in range(100)} | {"A", "St", "7 Av Station"})
+    spell = lambda s: (s.replace("Station", "STA"), s.upper(), s[1:], " ".join(s.split()[::-1]), s.replace("t", "", 1), s[: len(s) // 2])[r.randrange(6)]
+    feeds = sorted({spell(s) for s in stops} | {"b", "St", "Av 7"})
+    left, right = spark.createDataFrame([(f,) for f in feeds], "f string"), spark.createDataFrame([(s,) for s in stops], "s string")
+    pairs = candidate_pairs(name_profiles(left, "f"), "f", name_profiles(right, "s"), "s").select("f", "s").collect()
+    assert len(pairs) < len(feeds) * len(stops) / 20
+
+    order = lambda a, b, s: (-max(s), -s[0], b)
+    every = {a: min(order(a, b, python_scores(a, b)) for b in stops) for a in feeds}
+    want = {a: (b, -score, -ratio) for a, (score, ratio, b) in every.items() if -score >= 89}
+    assert {m.f: (m.s, m.score, m.ratio) for m in best_matches(left, "f", right, "s").collect()} == want and len(want) > 60
