@@ -45,9 +45,14 @@ MEASURES = ["delent", "delex"]
 # ---------------------------------------------------------------- ridership sides
 
 
-def feed_ridership(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
-    """``station, bucket, delent, delex``: dense per feed station (empty buckets 0), labels in range."""
-    series = ridership.series_of(ridership.cleaned(spark, root), freq)
+def feed_ridership(
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, clean: DataFrame | None = None
+) -> DataFrame:
+    """``station, bucket, delent, delex``: dense per feed station (empty buckets 0), labels in range.
+
+    ``clean`` is precomputed clean ridership.
+    """
+    series = ridership.series_of(clean if clean is not None else ridership.cleaned(spark, root), freq)
     dense = densify(series, ["station"], freq, {"delent": 0, "delex": 0})
     return filter_date_range(dense, "bucket", *period)
 
@@ -132,39 +137,53 @@ def fare_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compare_fare_mix(spark: SparkSession, root: str, period=RANGE) -> DataFrame:
-    """Weekly ridership with riders of five fare types, fenced strictly over the types pooled per station."""
-    rides = feed_ridership(spark, root, "week", period)
-    aligned = rides.join(fare_mix(spark, root), ["station", "bucket"], "full")
+def compare_fare_mix(spark: SparkSession, root: str, period=RANGE, freq: str | None = None) -> DataFrame:
+    """Weekly ridership with riders of five fare types, fenced strictly over the types pooled per station.
+
+    Fare weeks meet ridership on equal dates. ``freq`` sums both by that frequency first, for example ``month``.
+    """
+    rides, riders = feed_ridership(spark, root, freq or "week", period), fare_mix(spark, root)
+    if freq:
+        riders = resample_sum(riders.withColumnRenamed("bucket", "date"), "date", freq, ["station", "fare_type"], ["total_users"])
+    aligned = rides.join(riders, ["station", "bucket"], "full")
     out = aligned.select("station", "bucket", "fare_type", *MEASURES, "total_users")
     return filter_tukey_strict(out, "total_users", ["station"])
 
 
-def fenced_price(spark: SparkSession, root: str, freq: str = "week", period=RANGE) -> DataFrame:
-    """``bucket, price``: report prices fenced, re-bucketed by mean, made dense, fenced again."""
+def fenced_price(spark: SparkSession, root: str, freq: str = "week", period=RANGE, agg: str = "mean") -> DataFrame:
+    """``bucket, price``: report prices fenced, re-bucketed by mean, made dense, fenced again.
+
+    With ``agg="sum"`` a bucket's prices are added up, and an empty bucket costs 0.
+    """
     daily = filter_date_range(reference.load_fuel_prices(spark, root), "date", *period)
     daily = filter_tukey_strict(daily, "price")
-    per_bucket = resample_mean(daily, "date", freq, [], ["price"]).select("bucket", "price")
-    dense = densify(per_bucket, [], freq)
+    resample = {"mean": resample_mean, "sum": resample_sum}[agg]
+    per_bucket = resample(daily, "date", freq, [], ["price"]).select("bucket", "price")
+    dense = densify(per_bucket, [], freq, {"price": 0.0} if agg == "sum" else None)
     return filter_tukey_strict(dense, "price")
 
 
 def compare_fuel_price(
-    spark: SparkSession, root: str, freq: str = "week", period=RANGE, rides: DataFrame | None = None
+    spark: SparkSession, root: str, freq: str = "week", period=RANGE, rides: DataFrame | None = None, agg: str = "mean"
 ) -> DataFrame:
-    """Each feed station's ridership fully aligned with the twice-fenced city-wide fuel price."""
+    """Each feed station's ridership fully aligned with the twice-fenced city-wide fuel price (``agg`` as in ``fenced_price``)."""
     rides = rides if rides is not None else feed_ridership(spark, root, freq, period)
-    prices = reference.cross_stations(rides.select("station").distinct(), fenced_price(spark, root, freq, period), "price")
+    prices = reference.cross_stations(rides.select("station").distinct(), fenced_price(spark, root, freq, period, agg), "price")
     aligned = rides.join(prices, ["station", "bucket"], "full")
     return aligned.select("station", "bucket", *MEASURES, "price")
 
 
-def compare_weather(spark: SparkSession, root: str, period=RANGE, rides: DataFrame | None = None) -> DataFrame:
-    """Weekly ridership with the daily midpoint temperature on equal label dates, temperature fenced per station."""
-    rides = rides if rides is not None else feed_ridership(spark, root, "week", period)
-    weather = filter_date_range(reference.load_daily_weather(spark, root), "date", *period).select(
-        F.col("date").alias("bucket"), "temp"
-    )
+def compare_weather(
+    spark: SparkSession, root: str, period=RANGE, rides: DataFrame | None = None, freq: str | None = None
+) -> DataFrame:
+    """Weekly ridership with the daily midpoint temperature on equal label dates, temperature fenced per station.
+
+    ``freq`` takes sums of ridership and means of temperature by that frequency instead.
+    """
+    rides = rides if rides is not None else feed_ridership(spark, root, freq or "week", period)
+    daily = filter_date_range(reference.load_daily_weather(spark, root), "date", *period)
+    weather = resample_mean(daily, "date", freq, [], ["temp"]) if freq else daily.withColumnRenamed("date", "bucket")
+    weather = weather.select("bucket", "temp")
     temps = reference.cross_stations(rides.select("station").distinct(), weather, "temp")
     aligned = rides.join(temps, ["station", "bucket"], "full").select("station", "bucket", *MEASURES, "temp")
     return filter_tukey_strict(aligned, "temp", ["station"])
@@ -173,14 +192,14 @@ def compare_weather(spark: SparkSession, root: str, period=RANGE, rides: DataFra
 # ---------------------------------------------------------------- fits and panels
 
 
-def aligned_covariates(spark: SparkSession, root: str) -> DataFrame:
+def aligned_covariates(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """``station, covariate, fleet, bucket, x, delent, delex`` from all four fitted comparisons.
 
     The weekly ridership series all four share is computed once and cut from
     its lineage (stations times weeks, small next to the readings).
     """
     checkpoint_root(spark)
-    feed = feed_ridership(spark, root).checkpoint()
+    feed = feed_ridership(spark, root, clean=clean).checkpoint()
     rides = station_ridership(spark, root, feed=feed).checkpoint()
     trip = compare_trips_nearby(spark, root, rides=rides).select(
         F.col("station_id").cast("string").alias("station"), F.lit("trips").alias("covariate"), "fleet", "bucket",
@@ -202,14 +221,14 @@ def aligned_covariates(spark: SparkSession, root: str) -> DataFrame:
 FIT_GROUP = ["station", "covariate", "fleet", "measure"]
 
 
-def fitted_points(spark: SparkSession, root: str) -> DataFrame:
+def fitted_points(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """``station, covariate, fleet, measure, x, y``: a row for each week, covariate and measure of ridership."""
-    return aligned_covariates(spark, root).unpivot(["station", "covariate", "fleet", "x"], MEASURES, "measure", "y")
+    return aligned_covariates(spark, root, clean).unpivot(["station", "covariate", "fleet", "x"], MEASURES, "measure", "y")
 
 
-def station_covariate_fits(spark: SparkSession, root: str) -> DataFrame:
+def station_covariate_fits(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Least-squares line of each covariate against exits and entries, per station (and fleet for trips)."""
-    return fit_trend(fitted_points(spark, root), "x", "y", FIT_GROUP)
+    return fit_trend(fitted_points(spark, root, clean), "x", "y", FIT_GROUP)
 
 
 def trend_uncertainty_bands(spark: SparkSession, root: str, seed: int = 17) -> DataFrame:

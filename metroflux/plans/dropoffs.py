@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroflux.functions import parse
@@ -210,6 +210,22 @@ def fleet_share_near_stations(spark: SparkSession, root: str) -> DataFrame:
     return weekly.withColumn("share", F.when(total != 0, F.col("green") / total))
 
 
+def station_feeder_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The pick-up zones of all trips that end near each station, ranked by passengers, with their share of the station's."""
+    trips = located_trips(spark, root).where("dodatetime is not null and dolocationid is not null and pulocationid is not null")
+    between = trips.groupBy("dolocationid", "pulocationid").agg(F.coalesce(F.sum("passengers"), F.lit(0)).alias("passengers"))
+    bridge = zone_bridge(spark, root).select("station_id", F.col("locationid").alias("dolocationid"))
+    fed = between.join(bridge, "dolocationid").groupBy("station_id", "pulocationid").agg(F.sum("passengers").alias("passengers"))
+    of_station = Window.partitionBy("station_id")
+    names = read_table(spark, root, "taxi_zones").select(F.col("location_id").alias("pulocationid"), "zone_name", "borough")
+    ranked = fed.select(
+        "*",
+        F.row_number().over(of_station.orderBy(F.desc("passengers"), "pulocationid")).alias("rank"),
+        F.try_divide("passengers", F.sum("passengers").over(of_station)).alias("share"),
+    )
+    return ranked.join(names, "pulocationid", "left").select("station_id", "pulocationid", "rank", "zone_name", "borough", "passengers", "share")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DROPOFF_POINT_COUNTS_SQL = r"""

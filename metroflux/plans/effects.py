@@ -10,7 +10,7 @@ from metroflux.operators.fences import filter_tukey_strict
 from metroflux.operators.regression import fit_linear, fit_trend
 from metroflux.operators.relational import filter_date_range, weight_by_distance
 from metroflux.operators.resample import densify, resample_mean, resample_sum
-from metroflux.plans import compare, dropoffs, geography, ridership, speeds
+from metroflux.plans import compare, dropoffs, fares, geography, reference, ridership, speeds
 from metroflux.plans.compare import MEASURES, RANGE
 from metroflux.sources.tables import read_table
 
@@ -45,6 +45,22 @@ def weather_ridership_effect(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fare_weather_response(spark: SparkSession, root: str, freq: str = "week") -> DataFrame:
+    """How each fare type's riders change with temperature, rain and snow, per station: a line for each, over weeks or months.
+
+    ``change`` is the share of the usual riders that one more degree or inch brings.
+    """
+    weather = ["temp", "prcp", "snow"]
+    dated = filter_date_range(compare.fare_mix(spark, root), "bucket", *RANGE).withColumnRenamed("bucket", "date")
+    riders = resample_sum(dated, "date", freq, ["station", "fare_type"], ["total_users"])
+    means = resample_mean(reference.load_daily_weather(spark, root), "date", freq, [], weather)
+    by = ["station", "fare_type", "weather"]
+    points = riders.join(means, "bucket", "left").unpivot(["station", "fare_type", "total_users"], weather, "weather", "value")
+    lines = fit_trend(points, "value", "total_users", by)
+    usual = points.where("value is not null").groupBy(*by).agg(F.avg("total_users").alias("usual"))
+    return lines.join(usual, by, "left").select(*by, "n", "slope", "intercept", F.try_divide("slope", "usual").alias("change"), "r2")
+
+
 # ---------------------------------------------------------------- weekdays
 
 
@@ -111,3 +127,28 @@ SELECT d.station, weather, count(*) AS days, sum(e) / nullif(sum(ue), 0) AS entr
 FROM daily d JOIN usual u ON d.station = u.station AND isodow(d.day) = u.dow JOIN kinds USING (day)
 GROUP BY ALL
 """
+
+FARE_WEATHER_SQL = """
+WITH totals AS (""" + fares.FARE_TOTALS_SQL + """),
+riders AS (
+  SELECT station, date + 8 AS bucket, fare_type, total_users AS riders FROM totals
+  WHERE fare_type IN ('ff', 'sen_dis', 'd7_unl', 'd30_unl', 'students') AND date + 8 BETWEEN DATE '2016-01-01' AND DATE '2017-12-31'
+),
+means AS (
+  SELECT obs_date + (7 - isodow(obs_date))::INT AS bucket, avg((tmax + tmin) / 2) AS temp, avg(prcp) AS prcp, avg(snow) AS snow
+  FROM weather_daily GROUP BY ALL
+),
+points AS (
+  SELECT station, fare_type, w.weather, riders, w.value FROM riders LEFT JOIN means USING (bucket),
+       LATERAL (VALUES ('temp', temp), ('prcp', prcp), ('snow', snow)) AS w(weather, value)
+),
+lines AS (
+  SELECT station, fare_type, weather, count(value) AS n, regr_sxx(riders, value) > 0 AND count(value) >= 3 AS ok,
+         regr_slope(riders, value) AS slope, regr_intercept(riders, value) AS intercept,
+         avg(riders) FILTER (WHERE value IS NOT NULL) AS usual, regr_r2(riders, value) AS r2
+  FROM points GROUP BY ALL
+)
+SELECT station, fare_type, weather, n, CASE WHEN ok THEN slope END AS slope, CASE WHEN ok THEN intercept END AS intercept,
+       CASE WHEN ok THEN slope / nullif(usual, 0) END AS change, CASE WHEN ok THEN r2 END AS r2
+FROM lines
+"""
