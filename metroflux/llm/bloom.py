@@ -28,11 +28,13 @@ def probe(rows: DataFrame, key: str, bloom: DataFrame, blocks: int = FILTER_BLOC
 
 
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``dropped``; only rows that may be in it are shuffled. Null keys stay."""
+    """The rows whose ``key`` is not in ``dropped``; only rows that may be in it are shuffled. Null keys stay. Columns may have any name."""
     checkpoint_root(rows.sparkSession)
-    keys = dropped.select(key).distinct().checkpoint()
-    probed = probe(rows, key, bloom_filter(keys, key))
-    return probed.where("_possible").join(keys, key, "left_anti").select(*rows.columns).union(probed.where("not _possible").select(*rows.columns))
+    keys = dropped.select(F.col(key).alias("key")).distinct().checkpoint()
+    packed = rows.select(F.col(key).alias("key"), F.struct(*rows.columns).alias("row"))
+    probed = probe(packed, "key", bloom_filter(keys, "key"))
+    left = probed.where("_possible").join(keys, "key", "left_anti").select("row").union(probed.where("not _possible").select("row"))
+    return left.select("row.*")
 
 
 def _block(key: str, blocks: int) -> Column:

@@ -154,18 +154,22 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     rows are one document: they get equal results. An empty table stays empty.
     """
     checkpoint_root(docs.sparkSession)
-    row, removed = "_row", "_removed"
-    keyed = docs.withColumn(row, F.xxhash64(F.col(id_col), F.col(text_col)))
-    drops = repeated_lines(keyed, similarity, text_col, row)
-    drops = drops.groupBy(F.col("row").alias(row)).agg(F.collect_list("n").alias("_ns")).checkpoint()
-    probed = probe(keyed, row, bloom_filter(drops, row))
-    rest = F.filter(F.split(text_col, "\n"), lambda x, n: ~F.array_contains("_ns", n))
-    changed = probed.where("_possible").join(drops, row, "left")
-    text = F.when(F.col("_ns").isNull(), F.col(text_col)).otherwise(F.array_join(rest, "\n"))
-    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    changed = changed.select(*columns, F.greatest(F.size("_ns"), F.lit(0)).cast("long").alias(removed))
-    same = probed.where("not _possible").select(*docs.columns, F.lit(0).cast("long").alias(removed))
-    return changed.union(same), removed
+    removed = next(name for n in range(len(docs.columns) + 1) if (name := "_removed" + "_" * n) not in docs.columns)
+    # Further columns travel in one, so that their names are free for use.
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    keyed = docs.select(
+        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        F.struct(F.lit(0), *others).alias("others"),
+    )
+    drops = repeated_lines(keyed, similarity).groupBy("row").agg(F.collect_list("n").alias("ns")).checkpoint()
+    probed = probe(keyed, "row", bloom_filter(drops, "row"))
+    changed = probed.where("_possible").join(drops, "row", "left")
+    rest = F.filter(F.split("text", "\n"), lambda x, n: ~F.array_contains("ns", n))
+    text = F.when(F.col("ns").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    changed = changed.select("id", text.alias("text"), "others", F.greatest(F.size("ns"), F.lit(0)).cast("long").alias("removed"))
+    found = changed.union(probed.where("not _possible").select("id", "text", "others", F.lit(0).cast("long")))
+    place = {id_col: F.col("id"), text_col: F.col("text")}
+    return found.select(*[place.get(c, F.col("others")[c]).alias(c) for c in docs.columns], F.col("removed").alias(removed)), removed
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
