@@ -54,8 +54,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes, in its order, with the number of words taken (repeats counted)."""
-    docs = keyed(docs)
+    """The documents that the mix takes, in its order, with the number of words taken (repeats counted).
+
+    It adds ``taken`` and ``virtual_finish``, in place of columns that already have these names.
+    """
+    docs = keyed(docs).drop("taken", "virtual_finish")
     mix = source_mix.mix_sources(docs, source_mix.word_count(), [3, 1, 2], row_col=ROW).where("taken > 0")
     return docs.join(mix.select(ROW, "taken", "virtual_finish"), ROW).orderBy("virtual_finish", "doc_id").drop(ROW)
 
