@@ -85,11 +85,12 @@ def judge_documents(
     measured = seen.select(
         "id",
         "row",
+        "text",
         (F.length("text") - F.regexp_count("text", F.lit(BLANK))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _let(_words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).cast("long").alias("r"))).alias("w"),
-    ).select("id", "row", F.col("w.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("w.r").alias("n_repeat_words"))
+    ).select("id", "row", "text", F.col("w.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("w.r").alias("n_repeat_words"))
 
     norm = lambda x: F.xxhash64(F.lower(F.trim(x)))
     of_doc = seen.select(
@@ -100,16 +101,19 @@ def judge_documents(
     common = different.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > min_line_docs)
     common = common.select("host", "line", F.lit(True).alias("common"))
     left = of_doc.join(common, ["host", "line"], "left").groupBy("row").agg(
-        (F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars"))) / F.sum("chars")).alias("share_left")
+        (F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars"))) / F.sum("chars")).alias("share_left"),
+        F.collect_set(F.when(F.col("common"), F.col("line"))).alias("furniture"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     share = F.coalesce("share_left", F.lit(0.0))
+    own_lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("furniture", norm(x)))
+    cleaned = F.when(F.size("furniture") > 0, F.array_join(own_lines, "\n")).otherwise(F.col("text"))
     return measured.join(left, "row", "left").select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (share >= min_left)).alias("kept"), share.alias("share_left"),
+        failed.alias("base_failed"), (~failed & (share >= min_left)).alias("kept"), share.alias("share_left"), cleaned.alias("cleaned"),
     )
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return judge_documents(spark.read.parquet(f"{root}/documents.parquet")).withColumnRenamed("id", "doc_id")
+    return judge_documents(spark.read.parquet(f"{root}/documents.parquet")).withColumnRenamed("id", "doc_id").drop("cleaned")

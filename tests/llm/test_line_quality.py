@@ -53,3 +53,32 @@ def test_furniture_of_a_large_host(spark):
     others = [prose(s, 20, 3000).replace("\n", " ") for s in range(10, 710)]
     rows = {r.id: r.kept for r in judge_documents(documents(spark, [*empty, *others], ("web",))).collect()}
     assert not any(rows[i] for i in range(12)) and all(rows[i] for i in range(12, 712))
+
+
+def test_text_without_furniture(spark):
+    """Made-up pages: the footer that all share goes, in any case and with blanks around it; their own lines stay as they are."""
+    own = [prose(s, 40, 3000).strip() for s in range(15)]
+    pages = [f"{text}\n\n  Shared FOOTER of the site \n{text[:50]}" for text in own]
+    rows = {r.id: r for r in judge_documents(documents(spark, [*pages, *ODD_TEXTS], ("web",))).collect()}
+    assert [rows[i].cleaned for i in range(15)] == [f"{text}\n\n{text[:50]}" for text in own]
+    assert [rows[15 + i].cleaned for i in range(len(ODD_TEXTS))] == [t or "" for t in ODD_TEXTS]
+    other = judge_documents(documents(spark, [p.replace("Shared FOOTER", "shared footer") for p in pages[:9]], ("web",)))
+    assert all("footer" in r.cleaned for r in other.collect())
+
+
+def test_verdicts_by_lines_match_plain_python(spark):
+    docs = spark.read.parquet(f"{data_root('sf0.1')}/documents.parquet")
+    rows = docs.collect()
+    lines = lambda text: [x for x in (text or "").split("\n") if WORD.search(x)]
+    norm = lambda x: x.strip(" ").lower()
+    holders = {}
+    for source, text in {(r.source, r.text or "") for r in rows}:
+        for line in set(map(norm, lines(text))):
+            holders[source, line] = holders.get((source, line), 0) + 1
+    furniture = lambda r, x: holders[r.source, norm(x)] > 10
+    found = {r.id: r for r in judge_documents(docs).collect()}
+    for r in rows:
+        chars = sum(map(len, lines(r.text)))
+        left = sum(len(x) for x in lines(r.text) if not furniture(r, x))
+        assert found[r.doc_id].kept == (not found[r.doc_id].base_failed and left >= 0.3 * chars)
+        assert found[r.doc_id].cleaned == "\n".join(x for x in (r.text or "").split("\n") if not (WORD.search(x) and furniture(r, x)))
