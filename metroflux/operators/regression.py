@@ -104,6 +104,7 @@ def refitted_heights(x: np.ndarray, y: np.ndarray, at: np.ndarray, draws: int, r
     drawn = times > 0
     times = times[np.where(drawn, x, -np.inf).max(axis=1) > np.where(drawn, x, np.inf).min(axis=1)]
     from_x, from_y = x - x.mean(), y - y.mean()
+    times = times.astype(float)
     mean_x, mean_y = times @ from_x / n, times @ from_y / n
     slope = (times @ (from_x * from_y) / n - mean_x * mean_y) / (times @ from_x**2 / n - mean_x**2)
     return y.mean() + mean_y[:, None] + slope[:, None] * (at - x.mean() - mean_x[:, None])
@@ -144,4 +145,6 @@ def trend_bands(
         line = {"step": np.arange(points), "x": at, "fit": ys.mean() + slope * (at - xs.mean()), "lower": lower, "upper": upper}
         return pd.DataFrame(line).assign(**dict(zip(by, key)))[columns]
 
-    return values.groupBy(*by).applyInPandas(band, f"{keys}, step int, x double, fit double, lower double, upper double")
+    # Groups are few bytes but much work: a fixed number of partitions keeps them from being put into one task.
+    spread = values.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *by)
+    return spread.groupBy(*by).applyInPandas(band, f"{keys}, step int, x double, fit double, lower double, upper double")
