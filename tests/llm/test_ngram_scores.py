@@ -49,6 +49,22 @@ def test_next_words_are_a_distribution(spark):
     assert sum(10**s for s in both) + 10**alone < 1
 
 
+@pytest.mark.parametrize("head, events", [(40, 1 << 20), (1 << 20, 30), (40, 30), (1, 1)])
+def test_pairs_outside_the_filter_count_as_those_in_it(spark, monkeypatch, head, events):
+    """Scores are the same when workers hold only few tokens, or few pairs."""
+    docs = documents(spark, [*ODD_TEXTS, *(prose(s % 30, 120, 60) for s in range(60)), "never seen words " * 3]).dropDuplicates(["doc_id"])
+
+    def scores():
+        return {r.id: pytest.approx(r.score, rel=1e-9) for r in score_texts(docs, *learn(docs.where("doc_id % 7 != 2"))).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(ngram_scores, "HEAD_TOKENS", head)
+    monkeypatch.setattr(ngram_scores, "BITS_AN_EVENT", ngram_scores.FILTER_WORDS * 64 // events)
+    model, others = learn(docs.where("doc_id % 7 != 2"))
+    assert len(model.tokens) <= head and others.where("known = 0").count() > 100
+    assert {r.id: r.score for r in score_texts(docs, model, others).collect()} == whole
+
+
 def test_filter_returns_the_level_of_each_count():
     pairs = np.arange(5000) * 7919
     bits = np.zeros(ngram_scores.FILTER_WORDS, np.uint64)
