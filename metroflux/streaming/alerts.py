@@ -43,7 +43,7 @@ def watch_counters(spark: SparkSession, source: str, base: str, most: int = MOST
             sinks.replace_partitions(alerts_of(deltas, most).select(*COLUMNS), f"{base}/alerts", "month", changed)
 
     sinks.ensure_table(spark, f"{base}/alerts", ALERTS, ["month"])
-    rows = landed(spark, source, TURNSTILE_SCHEMA)
+    rows = landed(spark, source, TURNSTILE_SCHEMA, merged=True)
     run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{base}/checkpoint"))
 
 

@@ -31,15 +31,21 @@ from metroflux.sources.feeds import not_header, trip_records
 from metroflux.functions import parse
 from metroflux.sources.tables import LINK_SCHEMA, TRIP_SCHEMA, TURNSTILE_SCHEMA, table_path
 
+#: Files in a micro-batch of a stream that only appends.
 FILES_PER_BATCH = 16
 
 
-def landed(spark: SparkSession, source: str, schema: str) -> DataFrame:
+def landed(spark: SparkSession, source: str, schema: str, merged: bool = False) -> DataFrame:
     """A stream of the Parquet files landing in the folder ``source``.
 
-    A single landed file is streamed from its folder with a file-name filter.
+    A single landed file is streamed from its folder with a file-name filter. For a stream
+    that is ``merged`` into monthly tables, all that has landed is one micro-batch: each
+    batch derives the months that it touches anew, so that with more batches over the same
+    months the work would grow with the square of the input.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema)
+    if not merged:
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     if sinks.is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -119,7 +125,7 @@ def hourly_speed_stream(spark: SparkSession, source: str, base: str, checkpoint:
     def merge(batch: DataFrame, batch_id: int) -> None:
         maintain.merge_link_batch(batch.sparkSession, batch, store, table)
 
-    run(landed(spark, source, LINK_SCHEMA).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+    run(landed(spark, source, LINK_SCHEMA, merged=True).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
 
 
 def stream_hourly_link_speed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
