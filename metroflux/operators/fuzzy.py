@@ -12,6 +12,9 @@ shorter name:
 * a whole-string ratio of ``p`` against a name of ``m >= n`` characters needs
   ``L >= p (n + m) / 2``, which leaves as many places at least.
 
+Lengths are whole numbers. So ``L`` is ``ceil(p n)`` or more, and as ``n + m`` is at most
+``2 L / p``, at least ``3 L - 1 - floor(2 L / p)`` places match. This grows with ``L``.
+
 If so many places of the shorter name match, then one of them is among its rarest,
 as only the others could all fail. So only the rarest bigrams of each name look
 for partners of the same length or more, and common bigrams bring nobody
@@ -38,7 +41,9 @@ def name_profiles(names: DataFrame, name: str) -> DataFrame:
 
 def needed_places(length: Column, threshold: int) -> Column:
     """Places of a name of ``length`` whose bigrams any longer name must hold to score ``threshold``."""
-    return F.greatest(F.ceil((3 * (threshold - 0.5) / 100 - 2) * length - 1 - 1e-9), F.lit(1))
+    least = (threshold - 0.5) / 100
+    common = F.ceil(least * length - 1e-9)
+    return F.greatest(3 * common - 1 - F.floor(2 / least * common + 1e-9), F.lit(1))
 
 
 def _index(profiles: DataFrame, name: str) -> DataFrame:
