weekday_covariate_fits: compute the weekly covariates once

Symptom: The job located every taxi trip in its zone twice, and read and typed all link readings twice.
Evidence: Spark's event log over 85 MB of tables shows two equal stages of about 100 CPU seconds for the trips and two of about 29 for the link readings; one pair feeds the outlier fences, the other the rows that they filter.
Fix: The weekly covariates, a row for each station, weekday, covariate and week, are stored once and read by both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2099 -> 1462 s, shuffle 0.94 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.69 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 8651 -> 5326 s, shuffle 4.04 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 4.08 GB, longest task 56 -> 61 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 2007 -> 1373 s, shuffle 0.94 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.70 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -12,6 +12,8 @@ from metroflux.operators.relational import filter_date_range, weight_by_distance
 from metroflux.operators.resample import densify, resample_mean, resample_sum
 from metroflux.plans import compare, dropoffs, fares, geography, reference, ridership, speeds
 from metroflux.plans.compare import MEASURES, RANGE
+from metroflux.session import stage_path
+from metroflux.sources import sinks
 from metroflux.sources.tables import read_table
 
 DRIVERS = ["green_passengers", "yellow_passengers", "nearby_speed", "price", "temp"]
@@ -101,8 +103,10 @@ def weekday_comparisons(spark: SparkSession, root: str) -> DataFrame:
 
     All weekdays are compared in one pass; keep one of them for, say, Wednesdays only.
     Weeks without a trip or reading have no covariate and no part in the fences.
+    The weekly covariates are stored, as the fences and the comparison both read them.
     """
     near = filter_date_range(weekday_dropoffs(spark, root).union(weekday_speeds(spark, root)), "bucket", *RANGE)
+    near = sinks.store(near, stage_path(spark, "weekday_covariates"))
     fenced = filter_tukey_strict(near, "x", ["station_id", "weekday", "covariate"])
     return fenced.join(weekday_ridership(spark, root), ["station_id", "weekday", "bucket"], "left")
 

@@ -51,6 +51,15 @@ def test_wednesdays_alone_equal_a_comparison_of_wednesday_trips(spark, sf_root,
     assert rows_of(found.select("station_id", "covariate", "bucket", "x")) == rows_of(alone)
 
 
+def test_weekday_covariates_are_computed_once(spark, sf_root, tmp_path):
+    for name in ("turnstile_readings", "subway_stations", "taxi_zones", "link_speeds", "road_links"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_root}/{name}.parquet")
+    read_table(spark, sf_root, "cab_trips").limit(0).write.parquet(f"{tmp_path}/cab_trips.parquet")
+    found = effects.weekday_comparisons(spark, str(tmp_path))
+    assert not [f for f in found.inputFiles() if "cab_trips" in f or "link_speeds" in f]
+    assert [r.covariate for r in found.select("covariate").distinct().collect()] == ["traffic"]
+
+
 def test_trip_distance_is_summed_over_neighbour_zones(spark, sf_root):
     found = dropoffs.nearby_trip_distance(spark, sf_root)
     assert rows_of(found.drop("distance")) == rows_of(dropoffs.nearby_rollup(spark, sf_root).drop("weight"))
