merge_weekly_ridership: find readings that landed twice without a shuffle

Symptom: Each merge of landed files shuffled all readings of the changed months three times before it had their deltas, and most of them once more for the last reading of each day.
Evidence: In Spark's event log, two stages a batch dealt out all readings by file and line number to drop copies, once for the deltas and once for each day's last reading; both were then dealt out again by device and day.
Fix: Copies follow each other in the order in which readings are differenced anyway, so they are dropped there. Only readings without a line number, of which one a file counts, are still brought together by file.
Effect: at 1 GB of input CPU 1461 -> 1114 s, shuffle 2.20 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3376 -> 2540 s, shuffle 13.22 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.65 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1377 -> 1032 s, shuffle 2.21 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -65,8 +65,7 @@ def add_readings(rows: DataFrame, base: str) -> set[str]:
 
     in_changed = F.col("month").isin(sorted(changed))
     before = latest.select("month", F.lag(whole).over(months).alias("r")).filter(in_changed & F.col("r").isNotNull())
-    wanted = readings.filter(in_changed).unionByName(before.select("r.*")).dropDuplicates(["source_file", "line_number"])
-    deltas = counter_delta(wanted, {"entries": "delent", "exits": "delex"}, DEVICE, READING_ORDER, previous={"reading_at": "previous_at"})
+    deltas = deltas_of_landed(readings.filter(in_changed).unionByName(before.select("r.*")))
     deltas = deltas.filter(in_changed).withColumn("year", F.year("reading_at")).drop("entries", "exits")
     sinks.replace_partitions(deltas, f"{base}/deltas", "month", changed)
     counts = value_counts(read_deltas(spark, base, changed), MEASURES, ["year", "month"])
@@ -74,6 +73,20 @@ def add_readings(rows: DataFrame, base: str) -> set[str]:
     return changed
 
 
+def deltas_of_landed(readings: DataFrame) -> DataFrame:
+    """Deltas of readings of which some are there more than once, without a shuffle to find the copies.
+
+    Copies follow each other in the order of readings, so only the first one has a delta
+    that counts. Of a file's readings without a line number, one is taken.
+    """
+    numbered = F.col("line_number").isNotNull()
+    once = readings.filter(~numbered).dropDuplicates(["source_file", "line_number"])
+    previous = {"reading_at": "previous_at", "source_file": "previous_file", "line_number": "previous_line"}
+    found = counter_delta(readings.filter(numbered).union(once), {"entries": "delent", "exits": "delex"}, DEVICE, READING_ORDER, previous=previous)
+    copy = F.col("source_file").eqNullSafe(F.col("previous_file")) & F.col("line_number").eqNullSafe(F.col("previous_line"))
+    return found.filter(~copy).drop("previous_file", "previous_line")
+
+
 def read_deltas(spark: SparkSession, base: str, months: Iterable[str] | None = None) -> DataFrame:
     """Stored deltas, of the given months or all."""
     return sinks.read_partitions(spark, f"{base}/deltas", DELTAS, "month", months, never_null="reading_at")

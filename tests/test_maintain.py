@@ -92,6 +92,21 @@ def test_fences_come_from_stored_counts(spark, sf_root):
         assert rows_of(counts) == rows_of(value_counts(deltas, ["delent", "delex"], ["year"]))
 
 
+def test_readings_that_landed_twice_have_one_delta(spark):
+    at = lambda day, hour: dt.datetime(2016, 5, day, hour)
+    rows = [("A", at(1, 0), 10, "f", 1), ("A", at(1, 4), 15, "f", 2), ("A", at(2, 0), 35, "f", 3), ("B", at(1, 0), 7, "f", 4), ("B", at(1, 0), 8, "g", 4)]
+    unnumbered = [("C", at(1, 0), 1, "f", None), ("C", at(1, 4), 5, "f", None)]
+    df = spark.createDataFrame(rows * 3 + unnumbered, "ca string, reading_at timestamp_ntz, entries long, source_file string, line_number long")
+    df = df.select("*", F.lit("u").alias("unit"), F.lit("s").alias("scp"), F.col("entries").alias("exits"))
+    found = counter_store.deltas_of_landed(df)
+    assert sorted((r.ca, r.line_number, r.delent, r.previous_at) for r in found.collect()) == [
+        ("A", 2, 5, at(1, 0)), ("A", 3, 20, at(1, 4)), ("B", 4, 1, at(1, 0))
+    ]
+    # Only readings without a number are brought together by file and line.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [source_file") == plan.count("isnull(line_number") > 0
+
+
 def test_a_month_can_lose_its_last_delta(spark):
     """Made-up readings: one without counters comes late, between two others."""
     base = _fresh()
